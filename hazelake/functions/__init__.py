@@ -12,6 +12,7 @@ from hazelake.functions.columns import (
     parse_timestamp,
     reading_value,
     round_half_away,
+    settle,
     station_code,
     year_of,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "parse_timestamp",
     "reading_value",
     "round_half_away",
+    "settle",
     "station_code",
     "year_of",
 ]

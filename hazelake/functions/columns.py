@@ -91,11 +91,22 @@ def band_level(band: Column | str) -> Column:
     return expr
 
 
-def round_half_away(value: Column | str, digits: int = 2) -> Column:
-    """Round to `digits` decimals, halves away from zero; NaN stays NaN."""
+def settle(value: Column | str, digits: int = 9) -> Column:
+    """A computed mean with floating-point noise removed.
+
+    Sums of the same readings added in a different order can differ in the
+    last bits; rounding at 1e-9 first makes a mean whose exact value is a
+    half-hundredth (or a band threshold) come out the same way whatever the
+    partitioning, so two computations of one mean always round alike.
+    """
     return F.round(_col(value), digits)
 
 
+def round_half_away(value: Column | str, digits: int = 2) -> Column:
+    """Round a mean to `digits` decimals, halves away from zero; NaN stays NaN."""
+    return F.round(settle(value), digits)
+
+
 def year_of(ts: Column | str) -> Column:
     """Calendar year of a timestamp in the session zone (UTC), as bigint."""
     return F.year(_col(ts)).cast("bigint")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions import parse_timestamp, reading_value, station_code
+from hazelake.plans.models import LONG_READINGS_SQL, RAW_READINGS_SCAN_SQL, STAGED_READINGS_SQL
 from hazelake.pollutants import POLLUTANTS, RAW_COLUMNS
 
 ISSUES = ("no_station_code", "no_datetime", "unparsable_value", "nan_value")
@@ -195,3 +196,55 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
         F.col("b.source_file").alias("copy_file"),
         F.col("a.n_lines").alias("n_lines"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+_RAW = f"({RAW_READINGS_SCAN_SQL})"
+_STAGED = f"({STAGED_READINGS_SQL})"
+STATION_FILE_CATALOG_SQL = (
+    "WITH files AS (SELECT source_file, count(*) AS n_lines, "
+    "min(strptime(From_Date, '%Y-%m-%d %H:%M:%S')) AS first_datetime, "
+    f"max(strptime(From_Date, '%Y-%m-%d %H:%M:%S')) AS last_datetime FROM {_RAW} GROUP BY ALL), "
+    "up AS (SELECT target_path, max(uploaded_at) AS last_uploaded_at FROM aq_uploads "
+    "WHERE status = 'success' GROUP BY ALL) "
+    "SELECT source_file, nullif(regexp_extract(source_file, '-([A-Z0-9]+)\\.csv', 1), '') "
+    "AS station_code, n_lines, first_datetime, last_datetime, last_uploaded_at "
+    "FROM files LEFT JOIN up ON files.source_file = up.target_path"
+)
+_CELLS = ", ".join(p.raw_column for p in POLLUTANTS)
+RAW_ROW_ISSUES_SQL = (
+    "WITH lines AS (SELECT source_file, From_Date, "
+    "nullif(regexp_extract(source_file, '-([A-Z0-9]+)\\.csv', 1), '') AS code, "
+    f"[{_CELLS}] AS cells FROM {_RAW}), "
+    "cells AS (SELECT source_file, unnest(cells) AS v FROM lines), "
+    "issues AS ("
+    "SELECT source_file, 'no_station_code' AS issue, count(*) FILTER (WHERE code IS NULL) AS n "
+    "FROM lines GROUP BY ALL UNION ALL "
+    "SELECT source_file, 'no_datetime', count(*) FILTER (WHERE From_Date IS NULL) FROM lines "
+    "GROUP BY ALL UNION ALL "
+    "SELECT source_file, 'unparsable_value', count(*) FILTER (WHERE v IS NOT NULL AND NOT "
+    "regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN')) "
+    "FROM cells GROUP BY ALL UNION ALL "
+    "SELECT source_file, 'nan_value', count(*) FILTER (WHERE v = 'NaN') FROM cells GROUP BY ALL) "
+    "SELECT * FROM issues WHERE n > 0"
+)
+STATION_COVERAGE_SQL = (
+    "SELECT station_code, parameter, count(*) AS n_rows, count(value) AS n_values, "
+    "min(datetime) FILTER (WHERE value IS NOT NULL) AS first_datetime, "
+    "max(datetime) FILTER (WHERE value IS NOT NULL) AS last_datetime "
+    f"FROM ({LONG_READINGS_SQL}) GROUP BY ALL"
+)
+DUPLICATE_READINGS_REPORT_SQL = (
+    "SELECT station_code, datetime, count(*) AS n_rows, "
+    "count(DISTINCT (pm25, pm10, no2, so2, co, ozone)) AS n_versions, "
+    "count(DISTINCT (pm25, pm10, no2, so2, co, ozone)) > 1 AS conflicting "
+    f"FROM {_STAGED} WHERE station_code IS NOT NULL AND datetime IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) > 1"
+)
+_CONTENT = ", ".join(c for c in RAW_COLUMNS if c != "source_file")
+DUPLICATE_FILES_SQL = (
+    f"WITH f AS (SELECT source_file, count(*) AS n_lines, list(({_CONTENT}) ORDER BY "
+    f"{_CONTENT}) AS lines FROM {_RAW} GROUP BY source_file) "
+    "SELECT a.source_file, b.source_file AS copy_file, a.n_lines FROM f a JOIN f b "
+    "ON a.n_lines = b.n_lines AND a.source_file < b.source_file AND a.lines = b.lines"
+)

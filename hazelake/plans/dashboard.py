@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.functions import aqi_band, band_level, round_half_away, year_of
+from hazelake.functions import aqi_band, band_level, round_half_away, settle, year_of
 from hazelake.operators.aggregates import exact_hundredths_mean_half_even
+from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, LABELS, METRO_CITIES
 
 BASE_COLUMNS = ("city", "year", "parameter", "avg_value", "aqi_category")
@@ -50,7 +51,7 @@ def dashboard_base(
         "year",
         "parameter",
         round_half_away("m").alias("avg_value"),
-        aqi_band("m").alias("aqi_category"),
+        aqi_band(settle("m")).alias("aqi_category"),
     ).orderBy("city", "year")
 
 
@@ -150,3 +151,58 @@ def dashboard_empty_views(views: DataFrame, selection: DataFrame) -> DataFrame:
     joined = views.select("view_id").join(counts, "view_id", "left")
     n_rows = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return joined.select("view_id", n_rows.alias("n_rows"), (n_rows == 0).alias("is_empty"))
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+_METRO_LIST = ", ".join(f"'{c}'" for c in METRO_CITIES)
+DASHBOARD_BASE_SQL = (
+    "SELECT city, CAST(year(datetime) AS BIGINT) AS year, parameter, "
+    "round(avg(value), 2) AS avg_value, CASE WHEN avg(value) <= 50 THEN 'Good' "
+    "WHEN avg(value) <= 100 THEN 'Moderate' WHEN avg(value) <= 200 THEN 'Poor' "
+    f"ELSE 'Very Poor' END AS aqi_category FROM ({WAREHOUSE_ENRICHED_SQL}) "
+    f"WHERE city IN ({_METRO_LIST}) AND year(datetime) BETWEEN {FIRST_YEAR} AND {LAST_YEAR} "
+    "GROUP BY ALL ORDER BY city, year"
+)
+DASHBOARD_SELECTION_SQL = (
+    f"WITH base AS ({DASHBOARD_BASE_SQL}) "
+    "SELECT v.view_id, b.* FROM aq_dashboard_views v JOIN base b "
+    "ON list_contains(v.cities, b.city) AND list_contains(v.parameters, b.parameter) "
+    "AND b.year BETWEEN v.year_from AND v.year_to"
+)
+DASHBOARD_KPIS_SQL = (
+    f"SELECT view_id, count(DISTINCT city) AS n_cities, count(DISTINCT parameter) AS n_parameters, "
+    "round_even(avg(round(avg_value * 100)), 0) / 100 AS avg_value "
+    f"FROM ({DASHBOARD_SELECTION_SQL}) GROUP BY view_id"
+)
+DASHBOARD_SERIES_SQL = (
+    f"SELECT view_id, parameter, city, year, avg_value FROM ({DASHBOARD_SELECTION_SQL}) "
+    "ORDER BY view_id, parameter, city, year"
+)
+DASHBOARD_HEATMAP_SQL = (
+    f"WITH counted AS (SELECT view_id, city, year, aqi_category, count(*) AS n "
+    f"FROM ({DASHBOARD_SELECTION_SQL}) GROUP BY ALL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY view_id, city, year "
+    "ORDER BY n DESC, aqi_category) AS r FROM counted) "
+    "SELECT view_id, city, year, aqi_category, CAST(CASE aqi_category WHEN 'Good' THEN 1 "
+    "WHEN 'Moderate' THEN 2 WHEN 'Poor' THEN 3 WHEN 'Very Poor' THEN 4 END AS BIGINT) AS level "
+    "FROM ranked WHERE r = 1"
+)
+HEATMAP_GRID_SQL = (
+    "SELECT view_id, year AS year_bin, city, CAST(sum(level) AS BIGINT) AS level_sum "
+    f"FROM ({DASHBOARD_HEATMAP_SQL}) GROUP BY ALL"
+)
+DASHBOARD_EMPTY_VIEWS_SQL = (
+    f"WITH sel AS ({DASHBOARD_SELECTION_SQL}) SELECT v.view_id, "
+    "(SELECT count(*) FROM sel WHERE sel.view_id = v.view_id) AS n_rows, "
+    "(SELECT count(*) FROM sel WHERE sel.view_id = v.view_id) = 0 AS is_empty "
+    "FROM aq_dashboard_views v"
+)
+DASHBOARD_OPTIONS_SQL = (
+    f"WITH base AS ({DASHBOARD_BASE_SQL}), "
+    "firsts AS (SELECT parameter, min((city, year, parameter)) AS f FROM base GROUP BY parameter), "
+    "ranked AS (SELECT parameter, row_number() OVER (ORDER BY f, parameter) AS r FROM firsts) "
+    "SELECT DISTINCT 'city' AS dimension, city AS option, true AS is_default FROM base "
+    "UNION ALL SELECT 'parameter', parameter, r <= 2 FROM ranked "
+    f"UNION ALL SELECT 'year', y, true FROM (VALUES ('{FIRST_YEAR}'), ('{LAST_YEAR}')) t(y) "
+    "WHERE EXISTS (SELECT 1 FROM base)"
+)

@@ -94,3 +94,22 @@ def upload_failures(uploads: DataFrame) -> DataFrame:
         "last_failed_at",
         "recovered_at",
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+LAND_FILES_SQL = (
+    "WITH a AS (SELECT DISTINCT 'aqi_data/' || regexp_extract(source_path, '[^/]*$') AS "
+    "landed_path, source_path, upload_id, batch_id, uploaded_at FROM aq_uploads "
+    "WHERE status = 'success' AND suffix(source_path, '.csv')) "
+    "SELECT landed_path, arg_max(source_path, (uploaded_at, upload_id)) AS source_path, "
+    "arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id, "
+    "arg_max(batch_id, (uploaded_at, upload_id)) AS batch_id, max(uploaded_at) AS uploaded_at, "
+    "count(DISTINCT upload_id) AS n_uploads FROM a GROUP BY landed_path"
+)
+UPLOAD_FAILURES_SQL = (
+    "WITH u AS (SELECT DISTINCT * FROM aq_uploads), f AS (SELECT target_path, "
+    "count(DISTINCT upload_id) AS n_failed, max(uploaded_at) AS last_failed_at FROM u "
+    "WHERE status = 'failed' GROUP BY ALL) SELECT f.*, (SELECT min(uploaded_at) FROM u "
+    "WHERE u.target_path = f.target_path AND status = 'success' AND uploaded_at > "
+    "f.last_failed_at) AS recovered_at FROM f"
+)

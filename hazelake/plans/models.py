@@ -88,3 +88,38 @@ def example_seed(spark: SparkSession) -> DataFrame:
 def example_filtered(seed: DataFrame) -> DataFrame:
     """The starter table's row with id 1."""
     return seed.where(F.col("id") == 1)
+
+
+def _sql_reading(raw_column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({raw_column}, "
+        "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN') "
+        f"THEN CAST({raw_column} AS DOUBLE) END"
+    )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+STAGED_READINGS_SQL = (
+    "SELECT nullif(regexp_extract(source_file, '-([A-Z0-9]+)\\.csv', 1), '') AS station_code, "
+    "strptime(From_Date, '%Y-%m-%d %H:%M:%S') AS datetime, "
+    + ", ".join(f"{_sql_reading(p.raw_column)} AS {p.column}" for p in POLLUTANTS)
+    + " FROM aq_raw_readings WHERE suffix(source_file, '.csv')"
+)
+
+LONG_READINGS_SQL = (
+    f"WITH staged AS ({STAGED_READINGS_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT station_code, datetime, '{p.label}' AS parameter, {p.column} AS value FROM staged"
+        for p in POLLUTANTS
+    )
+)
+
+FACT_READINGS_SQL = f"SELECT * FROM ({LONG_READINGS_SQL}) WHERE value IS NOT NULL"
+
+ENRICHED_READINGS_SQL = (
+    f"SELECT f.*, s.city, s.state, s.agency FROM ({FACT_READINGS_SQL}) f "
+    "LEFT JOIN aq_stations s ON f.station_code = s.file_name"
+)
+
+RAW_READINGS_SCAN_SQL = "SELECT * FROM aq_raw_readings WHERE suffix(source_file, '.csv')"
+DIM_STATIONS_SQL = "SELECT * FROM aq_stations"

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.operators import CheckSpec, run_checks
+from hazelake.plans.models import STAGED_READINGS_SQL
+from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL, WAREHOUSE_FACT_SQL
 
 # The fourteen declared checks: table, not-null columns, unique columns.
 STATIONS_EXT_CHECKS = CheckSpec("stations_ext", not_null=("file_name",), unique=("file_name",))
@@ -79,3 +81,49 @@ def idle_stations(stations: DataFrame, staged: DataFrame) -> DataFrame:
     return described.join(
         reporting, described["file_name"] == reporting["station_code"], "left_anti"
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+def _not_null_sql(table: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {source}"
+    )
+
+
+def _unique_sql(table: str, source: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'unique' AS check_name, "
+        f"(SELECT count(*) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} HAVING count(*) > 1)) AS failures"
+    )
+
+
+_FACT = f"({WAREHOUSE_FACT_SQL})"
+_ENRICHED = f"({WAREHOUSE_ENRICHED_SQL})"
+QUALITY_REPORT_SQL = (
+    "SELECT *, failures = 0 AS passed FROM ("
+    + " UNION ALL ".join(
+        [
+            _not_null_sql("stations_ext", "aq_stations", "file_name"),
+            _unique_sql("stations_ext", "aq_stations", "file_name"),
+            *[_not_null_sql("aqi_fact", _FACT, c) for c in FACT_CHECKS.not_null],
+            *[_not_null_sql("stations_info", "aq_stations", c) for c in STATIONS_INFO_CHECKS.not_null],
+            _unique_sql("stations_info", "aq_stations", "file_name"),
+            *[_not_null_sql("aqi_enriched", _ENRICHED, c) for c in ENRICHED_CHECKS.not_null],
+        ]
+    )
+    + ")"
+)
+DUPLICATE_STATION_CODES_SQL = (
+    "SELECT file_name, count(*) AS n_records FROM aq_stations WHERE file_name IS NOT NULL "
+    "GROUP BY file_name HAVING count(*) > 1"
+)
+UNMATCHED_STATION_READINGS_SQL = (
+    f"SELECT station_code, count(*) AS n_rows FROM {_ENRICHED} WHERE city IS NULL GROUP BY ALL"
+)
+IDLE_STATIONS_SQL = (
+    "SELECT file_name, count(*) AS n_records FROM aq_stations WHERE file_name IS NOT NULL "
+    f"AND file_name NOT IN (SELECT station_code FROM ({STAGED_READINGS_SQL}) "
+    "WHERE station_code IS NOT NULL) GROUP BY file_name"
+)

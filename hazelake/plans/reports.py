@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.functions import aqi_band, month_start, round_half_away, year_of
+from hazelake.functions import aqi_band, month_start, round_half_away, settle, year_of
 from hazelake.operators import city_means, join_stations, reading_partials, unpivot_partials
-from hazelake.plans.models import fact_readings, long_readings
+from hazelake.plans.dashboard import DASHBOARD_BASE_SQL
+from hazelake.plans.models import ENRICHED_READINGS_SQL, fact_readings, long_readings
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, METRO_CITIES
 
 TREND_ORDER = ("city", "year", "parameter")
@@ -55,7 +56,7 @@ def _trend(means: DataFrame, with_band: bool) -> DataFrame:
     if with_band:
         # The band is taken from the unrounded mean: 50.004 shows as 50.0
         # but is already 'Moderate'.
-        cols.append(aqi_band("avg_value").alias("aqi_category"))
+        cols.append(aqi_band(settle("avg_value")).alias("aqi_category"))
     return means.select(*cols).orderBy(*TREND_ORDER)
 
 
@@ -183,3 +184,58 @@ def lineage_gap_report(warehouse_base: DataFrame, model_trend: DataFrame) -> Dat
         | ~F.col("warehouse_category").eqNullSafe(F.col("model_category"))
     )
     return joined.where(differs).drop("_in_w", "_in_m")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+_BAND_SQL = (
+    "CASE WHEN {m} <= 50 THEN 'Good' WHEN {m} <= 100 THEN 'Moderate' "
+    "WHEN {m} <= 200 THEN 'Poor' ELSE 'Very Poor' END"
+)
+_ENRICHED = f"({ENRICHED_READINGS_SQL})"
+_YEAR = "CAST(year(datetime) AS BIGINT)"
+_METRO_LIST = ", ".join(f"'{c}'" for c in METRO_CITIES)
+
+REPORT_TREND_SQL = (
+    f"SELECT city, {_YEAR} AS year, parameter, round(avg(value), 2) AS avg_value, "
+    f"{_BAND_SQL.format(m='avg(value)')} AS aqi_category FROM {_ENRICHED} "
+    "GROUP BY ALL ORDER BY city NULLS FIRST, year NULLS FIRST, parameter"
+)
+REPORT_SUMMARY_SQL = f"SELECT city, parameter, avg(value) AS avg_value FROM {_ENRICHED} GROUP BY ALL"
+REPORT_YEARLY_SQL = (
+    f"SELECT {_YEAR} AS year, city, parameter, avg(value) AS avg_value FROM {_ENRICHED} "
+    "GROUP BY ALL ORDER BY year NULLS FIRST, city NULLS FIRST, parameter"
+)
+REPORT_CATEGORY_SQL = (
+    f"SELECT city, parameter, value, {_BAND_SQL.format(m='value')} AS aqi_category FROM {_ENRICHED}"
+)
+REPORT_CITIES_SQL = (
+    f"SELECT city, {_YEAR} AS year, parameter, round(avg(value), 2) AS avg_value "
+    f"FROM {_ENRICHED} WHERE city IN ('Mumbai') GROUP BY ALL "
+    "ORDER BY city, year NULLS FIRST, parameter"
+)
+REPORT_CITY_TREND_SQL = REPORT_CITIES_SQL
+REPORT_METRO_TREND_SQL = (
+    f"SELECT city, {_YEAR} AS year, parameter, round(avg(value), 2) AS avg_value, "
+    f"{_BAND_SQL.format(m='avg(value)')} AS aqi_category FROM {_ENRICHED} "
+    f"WHERE city IN ({_METRO_LIST}) AND year(datetime) BETWEEN {FIRST_YEAR} AND {LAST_YEAR} "
+    "GROUP BY ALL ORDER BY city, year, parameter"
+)
+REPORT_MONTHLY_SQL = (
+    "SELECT city, date_trunc('month', datetime) AS month, parameter, avg(value) AS avg_value, "
+    f"count(*) AS n_readings FROM {_ENRICHED} GROUP BY ALL"
+)
+READING_BAND_COUNTS_SQL = (
+    f"SELECT city, {_YEAR} AS year, parameter, {_BAND_SQL.format(m='value')} AS aqi_category, "
+    f"count(*) AS n_readings FROM {_ENRICHED} GROUP BY ALL"
+)
+
+LINEAGE_GAP_REPORT_SQL = (
+    f"WITH w AS ({DASHBOARD_BASE_SQL}), m AS ({REPORT_METRO_TREND_SQL}) "
+    "SELECT coalesce(w.city, m.city) AS city, coalesce(w.year, m.year) AS year, "
+    "coalesce(w.parameter, m.parameter) AS parameter, w.avg_value AS warehouse_avg, "
+    "w.aqi_category AS warehouse_category, m.avg_value AS model_avg, "
+    "m.aqi_category AS model_category FROM w FULL OUTER JOIN m "
+    "ON w.city = m.city AND w.year = m.year AND w.parameter = m.parameter "
+    "WHERE w.city IS NULL OR m.city IS NULL OR w.avg_value IS DISTINCT FROM m.avg_value "
+    "OR w.aqi_category IS DISTINCT FROM m.aqi_category"
+)

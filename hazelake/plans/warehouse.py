@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from hazelake.functions import year_of
 from hazelake.operators import join_stations, unpivot_readings
-from hazelake.plans.models import staged_readings
+from hazelake.plans.models import STAGED_READINGS_SQL, staged_readings
 from hazelake.pollutants import POLLUTANTS
 
 FACT_COLUMNS = ("station_code", "datetime", "parameter", "value", "unit")
@@ -169,3 +169,26 @@ def fact_month_profile(staged: DataFrame) -> DataFrame:
     return per_month.select("month", "n_rows", F.inline(F.array(*entries))).select(
         "month", "parameter", "n_rows", "n_missing"
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered by name.
+WAREHOUSE_FACT_SQL = (
+    f"WITH staged AS ({STAGED_READINGS_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT station_code, datetime, '{p.label}' AS parameter, {p.column} AS value, "
+        f"'{p.unit}' AS unit FROM staged"
+        for p in POLLUTANTS
+    )
+)
+WAREHOUSE_ENRICHED_SQL = (
+    f"SELECT f.*, s.city, s.state, s.agency FROM ({WAREHOUSE_FACT_SQL}) f "
+    "LEFT JOIN aq_stations s ON f.station_code = s.file_name"
+)
+FACT_YEAR_SLICE_SQL = (
+    f"SELECT * FROM ({WAREHOUSE_FACT_SQL}) WHERE year(datetime) BETWEEN 2010 AND 2023"
+)
+FACT_MONTH_PROFILE_SQL = (
+    "SELECT date_trunc('month', datetime)::TIMESTAMP AS month, parameter, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE value IS NULL) AS n_missing FROM ({WAREHOUSE_FACT_SQL}) GROUP BY ALL"
+)
+WAREHOUSE_STATIONS_SQL = "SELECT * FROM aq_stations"
