@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.operators import CheckSpec, run_checks
+from hazelake.operators import CheckSpec, fits_broadcast, run_checks
 from hazelake.plans.models import STAGED_READINGS_SQL
 from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL, WAREHOUSE_FACT_SQL
+from hazelake.pollutants import POLLUTANTS
 
 # The fourteen declared checks: table, not-null columns, unique columns.
 STATIONS_EXT_CHECKS = CheckSpec("stations_ext", not_null=("file_name",), unique=("file_name",))
@@ -127,3 +128,69 @@ IDLE_STATIONS_SQL = (
     f"AND file_name NOT IN (SELECT station_code FROM ({STAGED_READINGS_SQL}) "
     "WHERE station_code IS NOT NULL) GROUP BY file_name"
 )
+
+
+def not_null_counts_from_code_partials(per_code: DataFrame, stations: DataFrame) -> DataFrame:
+    """The eight not-null checks of the stored fact and enriched tables,
+    from per-station-code counts.
+
+    `per_code` holds station_code, n_lines, n_no_datetime and
+    n_missing_cells. Each line gives six fact rows; in the enriched table a
+    code's rows repeat once per matching station row (once when none
+    match), and its city is NULL on the rows of NULL-city station rows (on
+    all of them when none match).
+    """
+    n_fact = len(POLLUTANTS)
+    station_rows = stations.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_match"),
+        F.count_if(F.col("city").isNull()).alias("n_null_city"),
+    )
+    joined = per_code.join(
+        F.broadcast(station_rows) if fits_broadcast(station_rows) else station_rows,
+        per_code["station_code"] == station_rows["file_name"],
+        "left",
+    )
+    matched = F.col("n_match").isNotNull()
+    repeat = F.when(matched, F.col("n_match")).otherwise(1)
+    null_city = F.when(matched, F.col("n_null_city")).otherwise(1)
+    code_null = F.col("station_code").isNull()
+    totals = joined.agg(
+        F.sum(F.when(code_null, F.col("n_lines") * n_fact).otherwise(0)).alias("f_code"),
+        F.sum(F.col("n_no_datetime") * n_fact).alias("f_datetime"),
+        F.sum("n_missing_cells").alias("f_value"),
+        F.sum(F.when(code_null, F.col("n_lines") * n_fact).otherwise(0)).alias("e_code"),
+        F.sum(F.col("n_lines") * n_fact * null_city).alias("e_city"),
+        F.sum(F.col("n_missing_cells") * repeat).alias("e_value"),
+    )
+    checks = [
+        ("aqi_fact", "station_code", "f_code"),
+        ("aqi_fact", "datetime", "f_datetime"),
+        ("aqi_fact", "parameter", None),
+        ("aqi_fact", "value", "f_value"),
+        ("aqi_enriched", "station_code", "e_code"),
+        ("aqi_enriched", "city", "e_city"),
+        ("aqi_enriched", "parameter", None),
+        ("aqi_enriched", "value", "e_value"),
+    ]
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.col(total) if total else F.lit(0), F.lit(0)).cast("bigint").alias(
+                "failures"
+            ),
+        )
+        for table, column, total in checks
+    ]
+    return totals.select(F.inline(F.array(*entries))).select(
+        "table_name",
+        "column_name",
+        F.lit("not_null").alias("check_name"),
+        "failures",
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+STREAM_QUALITY_COUNTS_SQL = (
+    f"SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE check_name = 'not_null' "
+    "AND table_name IN ('aqi_fact', 'aqi_enriched')"
+)

@@ -41,6 +41,11 @@ class Lake:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def stream_path(self, name: str) -> str:
+        """Glob of the files of an input, for a file stream (which needs a
+        folder or a pattern rather than a single file)."""
+        return f"{self.data_dir}/{name}.parquet*"
+
     def read_input(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.input_path(name))
 
