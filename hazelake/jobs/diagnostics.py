@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.jobs._warehouse import MANIFEST, write_table
 from hazelake.plans import catalog as c
+from hazelake.plans.incremental import merge_fact_by_file, resume_landing
 from hazelake.plans import landing as landing_plan
 from hazelake.plans import quality as q
 from hazelake.plans.models import staged_readings
@@ -55,3 +56,17 @@ def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_plan.upload_failures(Lake(spark, data_dir).uploads())
+
+
+def land_files_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the upload log run by run, resuming after the last committed run."""
+    lake = Lake(spark, data_dir)
+    return resume_landing(lake.uploads(), lake.table_path("landing_runs"), runs_per_commit=16)
+
+
+def fact_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stored fact current by replacing each newly landed file's rows."""
+    lake = Lake(spark, data_dir)
+    return merge_fact_by_file(
+        lake.raw_lines(), lake.uploads(), lake.table_path("fact_by_file"), runs_per_step=32
+    )
