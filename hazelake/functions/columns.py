@@ -43,13 +43,14 @@ def is_csv_path(path: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
-    """Parse zone-less text as a UTC timestamp.
+    """Parse zone-less text as a timestamp in the session zone (UTC for
+    every job, see `hazelake.session.configure`).
 
     NULL stays NULL; any other text that does not parse fails the job, so a
     broken export can never slip into the fact with a missing date.
     """
     text = _col(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(fmt + "X"))
+    parsed = F.try_to_timestamp(text, F.lit(fmt))
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).otherwise(
         F.coalesce(
             parsed,

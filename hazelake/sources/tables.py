@@ -21,6 +21,19 @@ UPLOADS_TABLE = "aq_uploads"
 VIEWS_TABLE = "aq_dashboard_views"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions.
+
+    A few large unsplittable inputs (one Parquet row group, one multi-line
+    CSV file) would otherwise parse every line in one task. With many input
+    files, as on a cluster, the scan is already wide and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Lake:
     """Named inputs under `data_dir` and the folder for built tables."""
 
@@ -60,7 +73,7 @@ class Lake:
         self.spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW `{view}` USING parquet OPTIONS (path '{path}')"
         )
-        return self.spark.table(view).where(is_csv_path("source_file"))
+        return spread(self.spark.table(view).where(is_csv_path("source_file")))
 
     def stations(self) -> DataFrame:
         return self.read_input(STATIONS_TABLE)
