@@ -16,6 +16,7 @@ STATIONS_INFO = "stations_info"
 ENRICHED = "aqi_enriched"
 MANIFEST = "landing_manifest"
 QUALITY = "quality_report"
+STAGED_LINES = "staged_lines"
 _SIGNATURE = "_warehouse_inputs"
 
 
@@ -47,7 +48,7 @@ def stations_ext(lake: Lake) -> DataFrame:
 def build_warehouse(lake: Lake) -> None:
     """Rebuild fact, stations and enriched tables from the current inputs."""
     spark = lake.spark
-    wh.build_fact(lake.raw_lines(), lake.table_path(FACT))
+    wh.build_fact(lake.raw_lines(), lake.table_path(FACT), lake.table_path(STAGED_LINES))
     wh.build_stations(stations_ext(lake), lake.table_path(STATIONS_INFO))
     wh.build_enriched(
         spark,
@@ -55,9 +56,8 @@ def build_warehouse(lake: Lake) -> None:
         spark.read.parquet(lake.table_path(STATIONS_INFO)),
         lake.table_path(ENRICHED),
     )
-    spark.createDataFrame([(input_signature(lake),)], "signature string").write.mode(
-        "overwrite"
-    ).json(lake.table_path(_SIGNATURE))
+    signature = spark.createDataFrame([(input_signature(lake),)], "signature string")
+    signature.coalesce(1).write.mode("overwrite").json(lake.table_path(_SIGNATURE))
 
 
 def ensure_warehouse(lake: Lake) -> None:

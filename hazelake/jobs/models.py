@@ -55,7 +55,7 @@ def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write `aqi_fact` (by month, clustered by pollutant) and read it back."""
     lake = Lake(spark, data_dir)
-    wh.build_fact(lake.raw_lines(), lake.table_path(w.FACT))
+    wh.build_fact(lake.raw_lines(), lake.table_path(w.FACT), lake.table_path(w.STAGED_LINES))
     return w.stored_fact(lake)
 
 

@@ -109,9 +109,21 @@ def read_partitioned(
     return df if keep_month else df.drop(PARTITION_COLUMN)
 
 
-def build_fact(raw: DataFrame, path: str) -> None:
-    """Write the stored fact (`aqi_fact`) from raw lines."""
-    write_partitioned(with_month(warehouse_fact(raw)), path)
+def build_fact(raw: DataFrame, path: str, staging_path: str | None = None) -> None:
+    """Write the stored fact (`aqi_fact`) from raw lines.
+
+    With `staging_path`, the lines are first typed once into a narrow
+    Parquet table there. The range partitioning below samples its input
+    before the real shuffle, and sampling recomputes everything upstream;
+    reading typed columns back is far cheaper than parsing the export text
+    twice, and the written table cuts the lineage for retries.
+    """
+    staged = staged_readings(raw)
+    if staging_path is not None:
+        staged.write.mode("overwrite").parquet(staging_path)
+        staged = raw.sparkSession.read.parquet(staging_path)
+    fact = unpivot_readings(staged, ["station_code", "datetime"], with_unit=True)
+    write_partitioned(with_month(fact), path)
 
 
 def read_fact(

@@ -30,7 +30,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on file and time: as even as round robin, without the local
+        # sort that round robin needs to be deterministic on retry.
+        return df.repartition(cores, "source_file", "From_Date")
     return df
 
 
