@@ -68,5 +68,5 @@ def fact_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored fact current by replacing each newly landed file's rows."""
     lake = Lake(spark, data_dir)
     return merge_fact_by_file(
-        lake.raw_lines(), lake.uploads(), lake.table_path("fact_by_file"), runs_per_step=32
+        lake.raw_lines(), lake.uploads(), lake.table_path("fact_merge"), runs_per_step=32
     )

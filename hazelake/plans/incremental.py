@@ -111,10 +111,13 @@ MERGE_SCHEMA = T.StructType(
         T.StructField(PARTITION_COLUMN, T.DateType()),
     ]
 )
+# Months holding each file's rows after a step; every file of the step also
+# gets a row with has_rows = false, so a file left without rows is recorded.
 INDEX_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         T.StructField(PARTITION_COLUMN, T.DateType()),
+        T.StructField("has_rows", T.BooleanType()),
         T.StructField("step", T.IntegerType()),
     ]
 )
@@ -171,14 +174,23 @@ def merge_fact_by_file(
     """Replace the fact rows of each landed file with the rows of its lines.
 
     The fact (under `root`/fact) keeps monthly partitions; a step rewrites
-    only the months that the step's files had or now have rows in. The
-    file index (`root`/file_index, one partition per step) records which
-    months hold each file's rows, and its partition is the step's commit.
-    Returns the fact with `source_file`.
+    only the months that the step's files had or now have rows in. Each
+    step runs in two committed phases:
+
+    1. the complete new content of its months is written to
+       `root`/staging/step=<k>, and the step is logged in `root`/staged_log;
+    2. those months of the fact are replaced from the staging copy, and the
+       file index (`root`/file_index, which months hold each file's rows)
+       gets the step's partition, which is the step's commit.
+
+    A restart redoes an uncommitted step from phase 2 when phase 1 was
+    logged, so a stop while month folders are being swapped never loses
+    the rows of other files. Returns the fact with `source_file`.
     """
     spark = raw.sparkSession
-    fact_path, index_path, staging = f"{root}/fact", f"{root}/file_index", f"{root}/staging"
-    done = committed_values(spark, index_path, "step")
+    paths = _MergePaths(root)
+    done = committed_values(spark, paths.index, "step")
+    staged = committed_values(spark, paths.staged_log, "step")
     landings = counted_attempts(uploads)
     steps = merge_steps(raw, uploads, runs_per_step)
     commits = 0
@@ -187,67 +199,114 @@ def merge_fact_by_file(
             continue
         if max_steps is not None and commits >= max_steps:
             raise Interrupted(f"stopped after {commits} steps")
-        if k == 0:
-            files = (
-                raw.select("source_file")
-                .distinct()
-                .join(landings.select(F.col("landed_path").alias("source_file")), "source_file",
-                      "left_anti")
-            )
-        else:
-            files = (
-                landings.where(F.col("batch_id").isin(runs))
-                .select(F.col("landed_path").alias("source_file"))
-                .distinct()
-            )
-        _merge_step(spark, raw, files, k, fact_path, index_path, staging)
+        if k not in staged:
+            if k == 0:
+                landed = landings.select(F.col("landed_path").alias("source_file"))
+                files = raw.select("source_file").distinct().join(landed, "source_file", "left_anti")
+            else:
+                files = (
+                    landings.where(F.col("batch_id").isin(runs))
+                    .select(F.col("landed_path").alias("source_file"))
+                    .distinct()
+                )
+            _stage_step(spark, raw, files, k, paths)
+        _apply_step(spark, k, paths)
         commits += 1
     try:
-        return spark.read.schema(MERGE_SCHEMA).parquet(fact_path).drop(PARTITION_COLUMN)
+        return spark.read.schema(MERGE_SCHEMA).parquet(paths.fact).drop(PARTITION_COLUMN)
     except AnalysisException:
         return spark.createDataFrame([], MERGE_SCHEMA).drop(PARTITION_COLUMN)
 
 
-def _merge_step(
-    spark: SparkSession,
-    raw: DataFrame,
-    files: DataFrame,
-    step: int,
-    fact_path: str,
-    index_path: str,
-    staging: str,
+class _MergePaths:
+    def __init__(self, root: str):
+        self.root = root
+        self.fact = f"{root}/fact"
+        self.index = f"{root}/file_index"
+        self.staged_log = f"{root}/staged_log"
+
+    def staging(self, step: int) -> str:
+        return f"{self.root}/staging/step={step}"
+
+    def step_files(self, step: int) -> str:
+        return f"{self.root}/step_files/step={step}"
+
+
+# Months a staged step replaces; a step touching no month logs one row with
+# touched = false.
+STAGED_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField(PARTITION_COLUMN, T.DateType()),
+        T.StructField("touched", T.BooleanType()),
+        T.StructField("step", T.IntegerType()),
+    ]
+)
+
+
+def _stage_step(
+    spark: SparkSession, raw: DataFrame, files: DataFrame, step: int, paths: _MergePaths
 ) -> None:
+    """Phase 1: the step's files, and the new content of every month they touch."""
+    files.write.mode("overwrite").parquet(paths.step_files(step))
+    files = spark.read.parquet(paths.step_files(step))
     lines = raw.join(files, "source_file", "left_semi")
     new = with_month(warehouse_fact(lines, with_source=True)).select(*MERGE_SCHEMA.fieldNames())
-    old_months = _current_index(spark, index_path).join(files, "source_file", "left_semi")
-    affected = (
-        old_months.where(F.col("step").isNotNull())
-        .select(PARTITION_COLUMN)
-        .union(new.select(PARTITION_COLUMN))
-        .distinct()
+    old_months = (
+        _current_index(spark, paths.index)
+        .join(files, "source_file", "left_semi")
+        .where(F.col("has_rows"))
     )
+    affected = old_months.select(PARTITION_COLUMN).union(new.select(PARTITION_COLUMN)).distinct()
     # One row per calendar month at most, so the list stays small.
     months = [r[0] for r in affected.collect()]
     if months:
         try:
-            fact = spark.read.schema(MERGE_SCHEMA).parquet(fact_path)
+            fact = spark.read.schema(MERGE_SCHEMA).parquet(paths.fact)
         except AnalysisException:
             fact = spark.createDataFrame([], MERGE_SCHEMA)
         kept = fact.where(_month_filter(months)).join(files, "source_file", "left_anti")
-        kept.unionByName(new).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            staging
+        # Range-partitioned so each month is written by as few tasks as its
+        # size needs: few files per month, and a large month still splits.
+        content = kept.unionByName(new).repartitionByRange(
+            PARTITION_COLUMN, "source_file", "datetime"
         )
-        staged = spark.read.schema(MERGE_SCHEMA).parquet(staging)
-        _write_partitions(staged, fact_path, PARTITION_COLUMN)
+        content.sortWithinPartitions(PARTITION_COLUMN, "source_file", "datetime").write.mode(
+            "overwrite"
+        ).partitionBy(PARTITION_COLUMN).parquet(paths.staging(step))
+        rows = [(m, True, step) for m in months]
+    else:
+        rows = [(None, False, step)]
+    log = spark.createDataFrame(rows, STAGED_LOG_SCHEMA).coalesce(1)
+    _write_partitions(log, paths.staged_log, "step")
+
+
+def _apply_step(spark: SparkSession, step: int, paths: _MergePaths) -> None:
+    """Phase 2: swap the step's months into the fact, then commit the index."""
+    log = spark.read.schema(STAGED_LOG_SCHEMA).parquet(paths.staged_log)
+    months = [r[0] for r in log.where((F.col("step") == step) & F.col("touched")).collect()]
+    files = spark.read.parquet(paths.step_files(step))
+    entries = spark.createDataFrame([], INDEX_SCHEMA).drop("step")
+    if months:
+        staged = spark.read.schema(MERGE_SCHEMA).parquet(paths.staging(step))
+        _write_partitions(staged, paths.fact, PARTITION_COLUMN)
         remaining = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         empty = spark.createDataFrame([], MERGE_SCHEMA).drop(PARTITION_COLUMN)
         for month in months:
             if month not in remaining:
-                empty.write.mode("overwrite").parquet(f"{fact_path}/{_partition_dir(month)}")
-    entries = new.select("source_file", PARTITION_COLUMN).distinct()
-    markers = files.select("source_file", F.lit(None).cast("date").alias(PARTITION_COLUMN))
+                empty.write.mode("overwrite").parquet(f"{paths.fact}/{_partition_dir(month)}")
+        entries = (
+            staged.join(files, "source_file", "left_semi")
+            .select("source_file", PARTITION_COLUMN)
+            .distinct()
+        )
+    entries = entries.withColumn("has_rows", F.lit(True))
+    markers = files.select(
+        "source_file",
+        F.lit(None).cast("date").alias(PARTITION_COLUMN),
+        F.lit(False).alias("has_rows"),
+    )
     index_rows = entries.unionByName(markers).withColumn("step", F.lit(step))
-    _write_partitions(index_rows, index_path, "step")
+    _write_partitions(index_rows, paths.index, "step")
 
 
 # Reference SQL (DuckDB dialect): the merged fact equals the stored fact of
