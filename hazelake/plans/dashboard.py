@@ -145,6 +145,21 @@ def heatmap_grid(heatmap: DataFrame, bin_width: int = 1) -> DataFrame:
     )
 
 
+def is_empty(df: DataFrame) -> bool:
+    """True when a dataset has no rows; reads at most one row."""
+    return df.isEmpty()
+
+
+def fetch_result(df: DataFrame):
+    """A small, fully computed dataset as a pandas frame for the client.
+
+    Transferred with Arrow. Only for results whose size is bounded, such as
+    the dashboard base or one view's selection.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    return df.toPandas()
+
+
 def dashboard_empty_views(views: DataFrame, selection: DataFrame) -> DataFrame:
     """For every saved view, its selected row count and whether it is empty."""
     counts = selection.groupBy("view_id").agg(F.count(F.lit(1)).alias("n"))

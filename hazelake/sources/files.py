@@ -88,3 +88,24 @@ def register_external(df: DataFrame, name: str) -> DataFrame:
     """Publish `df` under `name` without copying any data, and read it by name."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def register_csv_table(
+    spark: SparkSession, name: str, path: str, *, strict: bool = False, glob: str = "*.csv"
+) -> DataFrame:
+    """Register (or replace) `name` as a table over the CSV files under
+    `path`, without copying them, and return it read by name.
+
+    Lenient by default, as export files are; `strict` fails on a malformed
+    line, as metadata files should. The file path of each line is not
+    visible through such a table; use `scan_raw_csv` where it is needed.
+    """
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    quoted = path.replace("'", "\\'")
+    spark.sql(f"DROP VIEW IF EXISTS `{name}`")
+    spark.sql(
+        f"CREATE TEMPORARY VIEW `{name}` USING csv OPTIONS (path '{quoted}', header 'true', "
+        f"escape '\"', mode '{mode}', multiLine '{str(not strict).lower()}', "
+        f"pathGlobFilter '{glob}', recursiveFileLookup 'true')"
+    )
+    return spark.table(name)

@@ -26,6 +26,7 @@ def stream_table(
 ) -> DataFrame:
     """A stream of the Parquet files matching `path` (a folder or a glob),
     with the schema of the files already there."""
+    use_rocksdb_state(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -33,6 +34,20 @@ def stream_table(
     return reader.parquet(path)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session chose a provider itself; state then
+    need not fit in executor memory. A query restarted from an existing
+    checkpoint keeps the provider it was started with."""
+    if spark.conf.get(_STATE_STORE, _DEFAULT_STORE) == _DEFAULT_STORE:
+        spark.conf.set(_STATE_STORE, _ROCKSDB_STORE)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with an available-now trigger to finish."""
     query.awaitTermination()

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazelake import streaming as st
 from hazelake.plans import catalog
@@ -107,3 +108,36 @@ def test_duplicate_files_brute_force(spark):
         if Counter(files[x]) == Counter(files[y])
     }
     assert got == expected
+
+
+def test_merge_redo_from_staging(spark, lake, scratch):
+    # Stop after the first step, stage the second one only (as if the job
+    # died while swapping months), then restart: the staged copy is applied.
+    from hazelake.plans import incremental
+
+    root = os.path.join(scratch, "merge2")
+    with pytest.raises(Interrupted):
+        merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=60, max_steps=1)
+    paths = incremental._MergePaths(root)
+    steps = incremental.merge_steps(lake.raw_lines(), lake.uploads(), 60)
+    files = (
+        incremental.counted_attempts(lake.uploads())
+        .where(F.col("batch_id").isin(steps[1]))
+        .select(F.col("landed_path").alias("source_file"))
+        .distinct()
+    )
+    incremental._stage_step(spark, lake.raw_lines(), files, 1, paths)
+    merged = merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=60)
+    assert _same(merged, warehouse_fact(lake.raw_lines(), with_source=True))
+
+
+def test_register_csv_table(spark, scratch):
+    folder = os.path.join(scratch, "meta")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "s.csv"), "w") as f:
+        f.write("file_name,city\nDL001,Delhi\n")
+    from hazelake.sources import register_csv_table
+
+    table = register_csv_table(spark, "stations_ext_test", folder, strict=True)
+    assert [tuple(r) for r in table.collect()] == [("DL001", "Delhi")]
+    assert spark.table("stations_ext_test").count() == 1
