@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions import aqi_band, band_level, round_half_away, settle, year_of
+from hazelake.operators import fits_broadcast
 from hazelake.operators.aggregates import exact_hundredths_mean_half_even
 from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, LABELS, METRO_CITIES
@@ -90,9 +91,10 @@ def dashboard_options(
 def dashboard_selection(base: DataFrame, views: DataFrame) -> DataFrame:
     """Base rows chosen by each saved view (exact, case-sensitive matching).
 
-    Views are exploded by city and joined to the broadcast base on city,
-    then filtered by pollutant and year: the work is linear in the number of
-    views times the base rows of their cities.
+    Views are exploded by city and joined to the base on city, then
+    filtered by pollutant and year: the work is linear in the number of
+    views times the base rows of their cities. The base is broadcast after a
+    size check (it holds at most `base_row_bound` rows for the defaults).
     """
     per_city = views.select(
         "view_id",
@@ -101,7 +103,10 @@ def dashboard_selection(base: DataFrame, views: DataFrame) -> DataFrame:
         "year_from",
         "year_to",
     )
-    joined = per_city.join(F.broadcast(base.select(*BASE_COLUMNS)), "city")
+    side = base.select(*BASE_COLUMNS)
+    if fits_broadcast(side):
+        side = F.broadcast(side)
+    joined = per_city.join(side, "city")
     chosen = joined.where(
         F.array_contains("parameters", F.col("parameter"))
         & F.col("year").between(F.col("year_from"), F.col("year_to"))

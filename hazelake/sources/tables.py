@@ -28,8 +28,13 @@ def spread(df: DataFrame) -> DataFrame:
     CSV file) would otherwise parse every line in one task. With many input
     files, as on a cluster, the scan is already wide and nothing changes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan.
+        return df
+    if partitions < cores:
         # Hash on file and time: as even as round robin, without the local
         # sort that round robin needs to be deterministic on retry.
         return df.repartition(cores, "source_file", "From_Date")

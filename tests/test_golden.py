@@ -17,6 +17,7 @@ from hazelake.plans import models as m
 from hazelake.plans import quality as q
 from hazelake.plans import reports as r
 from hazelake.plans import warehouse as wh
+from hazelake.pollutants import METRO_CITIES
 from hazelake.sources import scan_raw_csv, scan_stations_csv
 
 HEADER = "From Date,Note,PM2.5 (ug/m3),PM10 (ug/m3),NO2 (ug/m3),SO2 (ug/m3),CO (mg/m3),Ozone (ug/m3)\n"
@@ -92,7 +93,7 @@ def test_dashboard(golden):
     enriched = join_stations(wh.warehouse_fact(raw), stations)
     base = d.dashboard_base(enriched)
     cells = {(x.city, x.year, x.parameter): (x.avg_value, x.aqi_category) for x in base.collect()}
-    assert len(cells) == 18
+    assert len(cells) == 18 <= d.base_row_bound(METRO_CITIES, 2010, 2023) == 672
     assert cells[("Delhi", 2019, "Ozone")] == (None, "Very Poor")
     assert cells[("Delhi", 2019, "PM2.5")] == (200.5, "Very Poor")
     assert cells[("Mumbai", 2023, "CO")] == (None, "Very Poor")
