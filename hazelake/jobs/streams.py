@@ -34,7 +34,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    table, checkpoint = _paths(lake, "yearly_means")
+    table, checkpoint = _paths(lake, "yearly_city_means")
     raw = st.stream_table(spark, lake.stream_path(RAW_TABLE))
     st.run_available(st.start_yearly_means(raw, lake.stations(), table, checkpoint))
     return spark.read.parquet(table)
@@ -42,7 +42,7 @@ def stream_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    table, checkpoint = _paths(lake, "quality_counts")
+    table, checkpoint = _paths(lake, "not_null_totals")
     raw = st.stream_table(spark, lake.stream_path(RAW_TABLE))
     st.run_available(st.start_quality_counts(raw, lake.stations(), table, checkpoint))
     return spark.read.parquet(table).select(

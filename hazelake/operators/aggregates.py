@@ -20,18 +20,27 @@ from hazelake.operators.joins import join_stations
 from hazelake.pollutants import POLLUTANTS, Pollutant
 
 
-def reading_partials(
+def reading_sums(
     staged: DataFrame,
-    by: Sequence[Column],
+    keys: Sequence[Column],
     pollutants: Sequence[Pollutant] = POLLUTANTS,
 ) -> DataFrame:
-    """Per station code and `by` keys: lines, and per pollutant the count
-    and sum of its non-NULL readings (NaN counts and poisons the sum)."""
+    """Per `keys`: lines, and per pollutant the count and sum of its
+    non-NULL readings (NaN counts and poisons the sum)."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for p in pollutants:
         aggs.append(F.count(p.column).alias(f"n_{p.column}"))
         aggs.append(F.sum(p.column).alias(f"s_{p.column}"))
-    return staged.groupBy(F.col("station_code"), *by).agg(*aggs)
+    return staged.groupBy(*keys).agg(*aggs)
+
+
+def reading_partials(
+    staged: DataFrame,
+    by: Sequence[Column],
+    pollutants: Sequence[Pollutant] = POLLUTANTS,
+) -> DataFrame:
+    """`reading_sums` per station code and `by` keys."""
+    return reading_sums(staged, [F.col("station_code"), *by], pollutants)
 
 
 def unpivot_partials(

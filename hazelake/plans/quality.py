@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.operators import CheckSpec, fits_broadcast, run_checks
+from hazelake.operators import CheckSpec, run_checks
 from hazelake.plans.models import STAGED_READINGS_SQL
 from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL, WAREHOUSE_FACT_SQL
 from hazelake.pollutants import POLLUTANTS
@@ -130,38 +130,43 @@ IDLE_STATIONS_SQL = (
 )
 
 
-def not_null_counts_from_code_partials(per_code: DataFrame, stations: DataFrame) -> DataFrame:
-    """The eight not-null checks of the stored fact and enriched tables,
-    from per-station-code counts.
+def station_match_counts(stations: DataFrame) -> DataFrame:
+    """Per non-NULL station code: matching rows and rows without a city."""
+    return (
+        stations.where(F.col("file_name").isNotNull())
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_match"),
+            F.count_if(F.col("city").isNull()).alias("n_null_city"),
+        )
+    )
 
-    `per_code` holds station_code, n_lines, n_no_datetime and
-    n_missing_cells. Each line gives six fact rows; in the enriched table a
-    code's rows repeat once per matching station row (once when none
-    match), and its city is NULL on the rows of NULL-city station rows (on
-    all of them when none match).
-    """
+
+def not_null_totals() -> list:
+    """Aggregates over typed lines joined to `station_match_counts`: the
+    NULL counts of the stored fact (six rows per line) and of the enriched
+    table (those rows once per matching station row, once when none match;
+    city NULL on the rows of city-less station rows, or on all of them when
+    none match)."""
     n_fact = len(POLLUTANTS)
-    station_rows = stations.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_match"),
-        F.count_if(F.col("city").isNull()).alias("n_null_city"),
-    )
-    joined = per_code.join(
-        F.broadcast(station_rows) if fits_broadcast(station_rows) else station_rows,
-        per_code["station_code"] == station_rows["file_name"],
-        "left",
-    )
     matched = F.col("n_match").isNotNull()
     repeat = F.when(matched, F.col("n_match")).otherwise(1)
     null_city = F.when(matched, F.col("n_null_city")).otherwise(1)
-    code_null = F.col("station_code").isNull()
-    totals = joined.agg(
-        F.sum(F.when(code_null, F.col("n_lines") * n_fact).otherwise(0)).alias("f_code"),
-        F.sum(F.col("n_no_datetime") * n_fact).alias("f_datetime"),
-        F.sum("n_missing_cells").alias("f_value"),
-        F.sum(F.when(code_null, F.col("n_lines") * n_fact).otherwise(0)).alias("e_code"),
-        F.sum(F.col("n_lines") * n_fact * null_city).alias("e_city"),
-        F.sum(F.col("n_missing_cells") * repeat).alias("e_value"),
-    )
+    missing = sum(F.col(p.column).isNull().cast("long") for p in POLLUTANTS)
+    code_null = F.col("station_code").isNull().cast("long")
+    return [
+        F.sum(code_null * n_fact).alias("f_code"),
+        F.sum(F.col("datetime").isNull().cast("long") * n_fact).alias("f_datetime"),
+        F.sum(missing).alias("f_value"),
+        F.sum(code_null * n_fact).alias("e_code"),
+        F.sum(null_city * n_fact).alias("e_city"),
+        F.sum(missing * repeat).alias("e_value"),
+    ]
+
+
+def totals_to_checks(totals: DataFrame) -> DataFrame:
+    """The eight not-null check rows of the fact and enriched tables from
+    the totals of `not_null_totals`."""
     checks = [
         ("aqi_fact", "station_code", "f_code"),
         ("aqi_fact", "datetime", "f_datetime"),
@@ -176,9 +181,9 @@ def not_null_counts_from_code_partials(per_code: DataFrame, stations: DataFrame)
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.coalesce(F.col(total) if total else F.lit(0), F.lit(0)).cast("bigint").alias(
-                "failures"
-            ),
+            F.coalesce(F.col(total) if total else F.lit(0), F.lit(0))
+            .cast("bigint")
+            .alias("failures"),
         )
         for table, column, total in checks
     ]
@@ -190,6 +195,7 @@ def not_null_counts_from_code_partials(per_code: DataFrame, stations: DataFrame)
         (F.col("failures") == 0).alias("passed"),
     )
 
+
 STREAM_QUALITY_COUNTS_SQL = (
     f"SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE check_name = 'not_null' "
     "AND table_name IN ('aqi_fact', 'aqi_enriched')"

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazelake.functions import is_csv_path, year_of
-from hazelake.operators import city_means, unpivot_partials
-from hazelake.operators.aggregates import reading_partials
+from hazelake.operators import fits_broadcast, unpivot_partials
+from hazelake.operators.aggregates import reading_sums
 from hazelake.plans.landing import counted_attempts, manifest_from_partials
 from hazelake.plans.models import fact_readings, long_readings, staged_readings
-from hazelake.plans.quality import not_null_counts_from_code_partials
-from hazelake.pollutants import POLLUTANTS
+from hazelake.plans.quality import not_null_totals, station_match_counts, totals_to_checks
 
 
 def stream_table(
@@ -103,6 +102,11 @@ def start_fact_append(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _station_lookup(stations: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    side = stations.select(F.col("file_name").alias("_station_key"), *columns)
+    return F.broadcast(side) if fits_broadcast(side) else side
+
+
 def start_yearly_means(
     raw: DataFrame,
     stations: DataFrame,
@@ -113,23 +117,25 @@ def start_yearly_means(
 ) -> StreamingQuery:
     """Keep yearly means per city and pollutant current.
 
-    State holds sums and counts per station code and year; no group is ever
-    closed, so late lines of long-past years still update their group. Each
-    micro-batch joins the state to the station lookup and rewrites the
-    result table.
+    Each line is joined to the station lookup as it arrives (a station row
+    per match, as the enriched table has), then its readings are added to
+    per year and city sums and counts. State is bounded by years x cities;
+    no group is ever closed, so late lines of long-past years still update
+    their group. Each micro-batch rewrites the small result table.
     """
     staged = staged_readings(raw.where(is_csv_path("source_file")))
-    partials = reading_partials(staged, [year_of("datetime").alias("year")])
+    lookup = _station_lookup(stations, ("city",))
+    enriched = staged.join(lookup, staged["station_code"] == lookup["_station_key"], "left")
+    sums = reading_sums(enriched, [year_of("datetime").alias("year"), F.col("city")])
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        long = unpivot_partials(batch, ["station_code", "year"])
-        means = city_means(long, stations, ["year"])
-        means.select("year", "city", "parameter", "avg_value").write.mode("overwrite").parquet(
-            table_path
-        )
+        long = unpivot_partials(batch, ["year", "city"]).where(F.col("n_values") > 0)
+        long.select(
+            "year", "city", "parameter", (F.col("sum_value") / F.col("n_values")).alias("avg_value")
+        ).write.mode("overwrite").parquet(table_path)
 
     writer = (
-        partials.writeStream.outputMode("complete")
+        sums.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
@@ -146,25 +152,22 @@ def start_quality_counts(
 ) -> StreamingQuery:
     """Keep the not-null check counts of the fact and enriched tables current.
 
-    State holds, per station code, its lines, lines without a datetime and
-    missing reading cells; the check counts follow from those and the
-    station lookup at each micro-batch.
+    Each line meets a per-code summary of the station rows (how many rows
+    match, how many of them lack a city), which is unique per code, so one
+    global aggregation counts fact rows once and enriched rows once per
+    matching station row. The state is six running totals.
     """
     staged = staged_readings(raw.where(is_csv_path("source_file")))
-    missing_cells = sum(F.col(p.column).isNull().cast("long") for p in POLLUTANTS)
-    per_code = staged.groupBy("station_code").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("datetime").isNull()).alias("n_no_datetime"),
-        F.sum(missing_cells).alias("n_missing_cells"),
-    )
+    per_code = station_match_counts(stations)
+    side = F.broadcast(per_code) if fits_broadcast(per_code) else per_code
+    lines = staged.join(side, staged["station_code"] == side["file_name"], "left")
+    totals = lines.agg(*not_null_totals())
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        not_null_counts_from_code_partials(batch, stations).write.mode("overwrite").parquet(
-            table_path
-        )
+        totals_to_checks(batch).write.mode("overwrite").parquet(table_path)
 
     writer = (
-        per_code.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
