@@ -70,14 +70,17 @@ def reading_value(text: Column | str) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def aqi_band(value: Column | str) -> Column:
+def aqi_band(value: Column | str, null_label: str | None = None) -> Column:
     """Severity band of a concentration or a mean.
 
     NULL and NaN fall through every comparison and land in the last band,
-    as missing data does on the dashboard.
+    as missing data does on the dashboard. Pass `null_label` to show a
+    missing value (NULL, not NaN) under its own label instead.
     """
     value = _col(value)
     expr = F.when(value <= BAND_LIMITS[0], BANDS[0])
+    if null_label is not None:
+        expr = F.when(value.isNull(), F.lit(null_label)).when(value <= BAND_LIMITS[0], BANDS[0])
     for limit, band in zip(BAND_LIMITS[1:], BANDS[1:-1]):
         expr = expr.when(value <= limit, band)
     return expr.otherwise(BANDS[-1])

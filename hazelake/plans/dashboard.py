@@ -33,13 +33,14 @@ def dashboard_base(
     cities: Sequence[str] = METRO_CITIES,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
+    null_label: str | None = None,
 ) -> DataFrame:
     """Yearly mean and band per metro city and pollutant, ordered by city and year.
 
     `enriched` is the stored enriched table, already restricted to the year
     range by partition (see `hazelake.plans.warehouse.read_enriched`). A
     group whose readings are all missing has a NULL mean and, like the
-    dashboard, shows as 'Very Poor'.
+    dashboard, shows as 'Very Poor' unless `null_label` names it otherwise.
     """
     rows = enriched.where(
         F.col("city").isin(list(cities)) & year_of("datetime").between(first_year, last_year)
@@ -52,7 +53,7 @@ def dashboard_base(
         "year",
         "parameter",
         round_half_away("m").alias("avg_value"),
-        aqi_band(settle("m")).alias("aqi_category"),
+        aqi_band(settle("m"), null_label).alias("aqi_category"),
     ).orderBy("city", "year")
 
 

@@ -55,6 +55,8 @@ def test_bands_and_levels(spark):
     bands = [r[0] for r in df.select(aqi_band("v")).collect()]
     assert bands == ["Good", "Good", "Moderate", "Moderate", "Poor", "Very Poor", "Very Poor",
                      "Very Poor"]
+    labelled = [r[0] for r in df.select(aqi_band("v", null_label="No data")).collect()]
+    assert labelled[-2:] == ["Very Poor", "No data"]
     levels = [r[0] for r in df.select(band_level(aqi_band("v"))).collect()]
     assert levels == [1, 1, 2, 2, 3, 4, 4, 4]
 
