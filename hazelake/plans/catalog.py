@@ -130,11 +130,12 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
 
     Each file gets a multiset fingerprint: its line count and two sums of
     independent 64-bit line hashes, which do not depend on line order. Only
-    files with equal fingerprints are candidates. Candidates are then
-    verified exactly against the first file of their fingerprint group, by
-    comparing per-line counts, so a hash collision can never report a false
-    pair. Pairs are emitted only inside verified copy groups, which is the
-    result itself.
+    files with equal fingerprints are candidates. Candidates are verified
+    exactly against the first file of their fingerprint group by comparing
+    per-line counts; any that differ (a hash collision) are verified again
+    among themselves, so no false pair is reported and none is missed.
+    Pairs are emitted only inside verified copy groups, which is the result
+    itself.
     """
     content = [c for c in RAW_COLUMNS if c != "source_file"]
     lines = raw.select(
@@ -143,21 +144,57 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
         _line_hash("a").cast("decimal(20,0)").alias("h1"),
         _line_hash("b").cast("decimal(20,0)").alias("h2"),
     )
-    prints = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("h1").alias("s1"),
-        F.sum("h2").alias("s2"),
+    # One row per file; kept in memory because the verification rounds and
+    # the final pairs all start from it.
+    prints = (
+        lines.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("h1").alias("s1"),
+            F.sum("h2").alias("s2"),
+        )
+        .cache()
     )
     group_key = ["n_lines", "s1", "s2"]
-    same_print = Window.partitionBy(*group_key)
-    candidates = (
-        prints.withColumn("group_size", F.count(F.lit(1)).over(same_print))
-        .where(F.col("group_size") > 1)
-        .withColumn("rep", F.min("source_file").over(same_print))
-    )
-    # Exact check: per candidate file, count each distinct line and compare
-    # with the counts of its group's representative.
-    cand = candidates.select("source_file", "rep")
+    pending = prints
+    classes = None
+    while True:
+        same_print = Window.partitionBy(*group_key)
+        candidates = (
+            pending.withColumn("group_size", F.count(F.lit(1)).over(same_print))
+            .where(F.col("group_size") > 1)
+            .withColumn("rep", F.min("source_file").over(same_print))
+            .drop("group_size")
+        )
+        mismatched = _differs_from_rep(
+            lines, candidates.select("source_file", "rep"), content
+        ).cache()
+        verified = candidates.join(mismatched, "source_file", "left_anti")
+        found = verified.join(
+            verified.where(F.col("source_file") != F.col("rep")).select("rep").distinct(),
+            "rep",
+            "left_semi",
+        ).select("rep", "source_file", "n_lines")
+        classes = found if classes is None else classes.unionByName(found)
+        pending = candidates.join(mismatched, "source_file", "left_semi").drop("rep")
+        if pending.isEmpty():
+            break
+    a = classes.alias("a")
+    b = classes.alias("b")
+    pairs = a.join(
+        b, (F.col("a.rep") == F.col("b.rep")) & (F.col("a.source_file") < F.col("b.source_file"))
+    )
+    return pairs.select(
+        F.col("a.source_file").alias("source_file"),
+        F.col("b.source_file").alias("copy_file"),
+        F.col("a.n_lines").alias("n_lines"),
+    )
+
+
+def _differs_from_rep(lines: DataFrame, cand: DataFrame, content: list[str]) -> DataFrame:
+    """Candidate files (not representatives) whose per-line counts differ
+    from their representative's. Equal line totals (part of the fingerprint)
+    make it enough to compare the member's distinct lines."""
     counted = (
         lines.join(cand, "source_file")
         .groupBy("rep", "source_file", *content)
@@ -171,31 +208,9 @@ def duplicate_files(raw: DataFrame) -> DataFrame:
         members[c].eqNullSafe(rep_lines[c]) for c in content
     ]
     matched = members.join(rep_lines, cond, "left").select(
-        members["rep"], "source_file", (F.col("k") == F.col("rep_k")).alias("same")
-    )
-    mismatched = matched.where(~F.coalesce(F.col("same"), F.lit(False))).select(
-        "source_file"
-    ).distinct()
-    verified_members = candidates.where(F.col("source_file") != F.col("rep")).join(
-        mismatched, "source_file", "left_anti"
-    )
-    reps = (
-        candidates.where(F.col("source_file") == F.col("rep"))
-        .join(verified_members.select("rep").distinct(), "rep", "left_semi")
-    )
-    classes = verified_members.select("rep", "source_file", "n_lines").unionByName(
-        reps.select("rep", "source_file", "n_lines")
-    )
-    a = classes.alias("a")
-    b = classes.alias("b")
-    pairs = a.join(
-        b, (F.col("a.rep") == F.col("b.rep")) & (F.col("a.source_file") < F.col("b.source_file"))
-    )
-    return pairs.select(
-        F.col("a.source_file").alias("source_file"),
-        F.col("b.source_file").alias("copy_file"),
-        F.col("a.n_lines").alias("n_lines"),
+        "source_file", (F.col("k") == F.col("rep_k")).alias("same")
     )
+    return matched.where(~F.coalesce(F.col("same"), F.lit(False))).select("source_file").distinct()
 
 
 # Reference SQL (DuckDB dialect) over the input tables registered by name.
