@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazelake.plans import warehouse as wh
 from hazelake.plans.landing import landing_manifest
+from hazelake.plans.models import staged_readings
 from hazelake.plans.quality import quality_report
 from hazelake.sources import Lake, register_external
 from hazelake.sources.tables import RAW_TABLE, STATIONS_TABLE
@@ -18,6 +19,7 @@ MANIFEST = "landing_manifest"
 QUALITY = "quality_report"
 STAGED_LINES = "staged_lines"
 _SIGNATURE = "_warehouse_inputs"
+_STAGED_SIGNATURE = "_staged_inputs"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -40,14 +42,77 @@ def input_signature(lake: Lake) -> str:
     return f"{row['n']}:{row['h']}"
 
 
+def _stored_signature(lake: Lake, name: str) -> str | None:
+    try:
+        row = lake.spark.read.json(lake.table_path(name)).first()
+    except Exception:
+        return None
+    return None if row is None else row["signature"]
+
+
+def _store_signature(lake: Lake, name: str, signature: str) -> None:
+    df = lake.spark.createDataFrame([(signature,)], "signature string")
+    df.coalesce(1).write.mode("overwrite").json(lake.table_path(name))
+
+
+def staged_lines(lake: Lake) -> DataFrame:
+    """The typed export lines, stored once per version of the inputs.
+
+    Reports read typed columns from this table instead of parsing the
+    export text again; it is rewritten only when the input files change
+    (path, size or modification time).
+    """
+    signature = input_signature(lake)
+    path = lake.table_path(STAGED_LINES)
+    if _stored_signature(lake, _STAGED_SIGNATURE) != signature:
+        # Cleared first: a rewrite that stops midway must not be trusted.
+        _store_signature(lake, _STAGED_SIGNATURE, "")
+        staged_readings(lake.raw_lines()).write.mode("overwrite").parquet(path)
+        _store_signature(lake, _STAGED_SIGNATURE, signature)
+    return lake.spark.read.parquet(path)
+
+
 def stations_ext(lake: Lake) -> DataFrame:
     """The station metadata files, registered by name without copying."""
     return register_external(lake.stations(), "stations_ext")
 
 
+def build_fact_table(lake: Lake) -> None:
+    """Rebuild the stored fact (and the typed lines it is made from).
+
+    The other warehouse tables stay as they are; if they were current for
+    these inputs before, they are still current after.
+    """
+    signature = input_signature(lake)
+    was_current = _stored_signature(lake, _SIGNATURE) == signature
+    _store_signature(lake, _SIGNATURE, "")
+    _store_signature(lake, _STAGED_SIGNATURE, "")
+    wh.build_fact(lake.raw_lines(), lake.table_path(FACT), lake.table_path(STAGED_LINES))
+    _store_signature(lake, _STAGED_SIGNATURE, signature)
+    if was_current:
+        _store_signature(lake, _SIGNATURE, signature)
+
+
+def build_stations_table(lake: Lake) -> None:
+    """Rebuild the stored station table; the rest of the warehouse keeps
+    its state, as for `build_fact_table`."""
+    signature = input_signature(lake)
+    was_current = _stored_signature(lake, _SIGNATURE) == signature
+    _store_signature(lake, _SIGNATURE, "")
+    wh.build_stations(stations_ext(lake), lake.table_path(STATIONS_INFO))
+    if was_current:
+        _store_signature(lake, _SIGNATURE, signature)
+
+
 def build_warehouse(lake: Lake) -> None:
-    """Rebuild fact, stations and enriched tables from the current inputs."""
+    """Rebuild fact, stations and enriched tables from the current inputs.
+
+    The input signatures are cleared first and stored last, so tables left
+    half-written by a stopped build are never taken as current.
+    """
     spark = lake.spark
+    _store_signature(lake, _SIGNATURE, "")
+    _store_signature(lake, _STAGED_SIGNATURE, "")
     wh.build_fact(lake.raw_lines(), lake.table_path(FACT), lake.table_path(STAGED_LINES))
     wh.build_stations(stations_ext(lake), lake.table_path(STATIONS_INFO))
     wh.build_enriched(
@@ -56,17 +121,14 @@ def build_warehouse(lake: Lake) -> None:
         spark.read.parquet(lake.table_path(STATIONS_INFO)),
         lake.table_path(ENRICHED),
     )
-    signature = spark.createDataFrame([(input_signature(lake),)], "signature string")
-    signature.coalesce(1).write.mode("overwrite").json(lake.table_path(_SIGNATURE))
+    signature = input_signature(lake)
+    _store_signature(lake, _STAGED_SIGNATURE, signature)
+    _store_signature(lake, _SIGNATURE, signature)
 
 
 def ensure_warehouse(lake: Lake) -> None:
     """Build the warehouse unless it was already built from these inputs."""
-    try:
-        stored = lake.spark.read.json(lake.table_path(_SIGNATURE)).first()
-    except Exception:
-        stored = None
-    if stored is None or stored["signature"] != input_signature(lake):
+    if _stored_signature(lake, _SIGNATURE) != input_signature(lake):
         build_warehouse(lake)
 
 

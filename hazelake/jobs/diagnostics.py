@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazelake.jobs._warehouse import MANIFEST, write_table
+from hazelake.jobs._warehouse import MANIFEST, staged_lines, write_table
 from hazelake.plans import catalog as c
 from hazelake.plans.incremental import merge_fact_by_file, resume_landing
 from hazelake.plans import landing as landing_plan
 from hazelake.plans import quality as q
-from hazelake.plans.models import staged_readings
 from hazelake.sources import Lake
 
 
@@ -23,11 +22,11 @@ def raw_row_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.station_coverage(staged_readings(Lake(spark, data_dir).raw_lines()))
+    return c.station_coverage(staged_lines(Lake(spark, data_dir)))
 
 
 def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.duplicate_readings_report(staged_readings(Lake(spark, data_dir).raw_lines()))
+    return c.duplicate_readings_report(staged_lines(Lake(spark, data_dir)))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +39,12 @@ def duplicate_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return q.unmatched_station_readings(staged_readings(lake.raw_lines()), lake.stations())
+    return q.unmatched_station_readings(staged_lines(lake), lake.stations())
 
 
 def idle_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return q.idle_stations(lake.stations(), staged_readings(lake.raw_lines()))
+    return q.idle_stations(lake.stations(), staged_lines(lake))
 
 
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:

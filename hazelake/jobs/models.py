@@ -55,14 +55,14 @@ def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write `aqi_fact` (by month, clustered by pollutant) and read it back."""
     lake = Lake(spark, data_dir)
-    wh.build_fact(lake.raw_lines(), lake.table_path(w.FACT), lake.table_path(w.STAGED_LINES))
+    w.build_fact_table(lake)
     return w.stored_fact(lake)
 
 
 def warehouse_stations_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register `stations_ext`, write `stations_info` and read it back."""
     lake = Lake(spark, data_dir)
-    wh.build_stations(w.stations_ext(lake), lake.table_path(w.STATIONS_INFO))
+    w.build_stations_table(lake)
     return w.stored_stations(lake)
 
 
@@ -87,8 +87,7 @@ def fact_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and missing readings per month and pollutant of the fact."""
-    lake = Lake(spark, data_dir)
-    return wh.fact_month_profile(m.staged_readings(lake.raw_lines()))
+    return wh.fact_month_profile(w.staged_lines(Lake(spark, data_dir)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from hazelake.sources import Lake
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed lines (stored once per input version) and the station dimension."""
     lake = Lake(spark, data_dir)
-    return m.staged_readings(lake.raw_lines()), m.dim_stations(lake.stations())
+    return w.staged_lines(lake), m.dim_stations(lake.stations())
 
 
 def report_trend(spark: SparkSession, data_dir: str) -> DataFrame:
