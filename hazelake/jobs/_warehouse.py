@@ -18,8 +18,8 @@ ENRICHED = "aqi_enriched"
 MANIFEST = "landing_manifest"
 QUALITY = "quality_report"
 STAGED_LINES = "staged_lines"
-_SIGNATURE = "_warehouse_inputs"
-_STAGED_SIGNATURE = "_staged_inputs"
+_SIGNATURE = "_warehouse_signature"
+_STAGED_SIGNATURE = "_staged_signature"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -44,7 +44,7 @@ def input_signature(lake: Lake) -> str:
 
 def _stored_signature(lake: Lake, name: str) -> str | None:
     try:
-        row = lake.spark.read.json(lake.table_path(name)).first()
+        row = lake.spark.read.parquet(lake.table_path(name)).first()
     except Exception:
         return None
     return None if row is None else row["signature"]
@@ -52,7 +52,7 @@ def _stored_signature(lake: Lake, name: str) -> str | None:
 
 def _store_signature(lake: Lake, name: str, signature: str) -> None:
     df = lake.spark.createDataFrame([(signature,)], "signature string")
-    df.coalesce(1).write.mode("overwrite").json(lake.table_path(name))
+    df.coalesce(1).write.mode("overwrite").parquet(lake.table_path(name))
 
 
 def staged_lines(lake: Lake) -> DataFrame:
