@@ -56,3 +56,18 @@ def test_header_validation(spark, scratch):
     kept = accepted_lines(raw, checked)
     assert kept.count() == 3
     assert kept.where(F.col("source_file").endswith("1-DL001.csv")).count() == 3
+
+
+def test_lenient_csv_table_and_client_fetch(spark, scratch):
+    from hazelake.plans.dashboard import fetch_result, is_empty
+    from hazelake.sources import register_csv_table
+
+    folder = os.path.join(scratch, "lenient")
+    # A short line is padded with NULL, a surplus field is dropped.
+    _write(os.path.join(folder, "1-DL001.csv"), HEADER + "2019-01-01 00:00:00,1\n"
+           + "2019-01-01 01:00:00,1,2,3,4,5,6,,extra\n")
+    table = register_csv_table(spark, "aqi_ext_test", folder)
+    assert table.count() == 2
+    assert is_empty(table.where("1 = 0")) and not is_empty(table)
+    frame = fetch_result(table.select("From Date").orderBy("From Date"))
+    assert list(frame["From Date"]) == ["2019-01-01 00:00:00", "2019-01-01 01:00:00"]
