@@ -5,46 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.jobs._warehouse import MANIFEST, staged_lines, write_table
-from hazelake.plans import catalog as c
+from hazelake.plans import catalog
 from hazelake.plans.incremental import merge_fact_by_file, resume_landing
 from hazelake.plans import landing as landing_plan
-from hazelake.plans import quality as q
+from hazelake.plans import quality
 from hazelake.sources import Lake
 
 
 def station_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return c.station_file_catalog(lake.raw_lines(), lake.uploads())
+    return catalog.station_file_catalog(lake.raw_lines(), lake.uploads())
 
 
 def raw_row_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.raw_row_issues(Lake(spark, data_dir).raw_lines())
+    return catalog.raw_row_issues(Lake(spark, data_dir).raw_lines())
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.station_coverage(staged_lines(Lake(spark, data_dir)))
+    return catalog.station_coverage(staged_lines(Lake(spark, data_dir)))
 
 
 def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.duplicate_readings_report(staged_lines(Lake(spark, data_dir)))
+    return catalog.duplicate_readings_report(staged_lines(Lake(spark, data_dir)))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.duplicate_files(Lake(spark, data_dir).raw_lines())
+    return catalog.duplicate_files(Lake(spark, data_dir).raw_lines())
 
 
 def duplicate_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.duplicate_station_codes(Lake(spark, data_dir).stations())
+    return quality.duplicate_station_codes(Lake(spark, data_dir).stations())
 
 
 def unmatched_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return q.unmatched_station_readings(staged_lines(lake), lake.stations())
+    return quality.unmatched_station_readings(staged_lines(lake), lake.stations())
 
 
 def idle_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return q.idle_stations(lake.stations(), staged_lines(lake))
+    return quality.idle_stations(lake.stations(), staged_lines(lake))
 
 
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
