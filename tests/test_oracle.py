@@ -79,24 +79,11 @@ CASES = {
     "stream_quality_counts": (streams.stream_quality_counts, quality.STREAM_QUALITY_COUNTS_SQL),
 }
 
-# The copy with odd rows, for the jobs whose edge cases it exercises.
-ODD = [
-    "staged_readings",
-    "warehouse_refresh",
-    "quality_report",
-    "report_trend",
-    "report_metro_trend",
-    "dashboard_base",
-    "dashboard_kpis",
-    "dashboard_heatmap",
-    "raw_row_issues",
-    "duplicate_readings_report",
-    "unmatched_station_readings",
-    "idle_stations",
-    "land_files",
-    "upload_failures",
-    "stream_quality_counts",
-]
+# The copy with odd rows (nulls, repeated rows and keys) runs every job but
+# the lineage gap: there the two lineages compute one mean twice, and the
+# SQL engine's own float noise can split a near-tie that this library
+# settles identically on both sides.
+ODD = [name for name in sorted(CASES) if name != "lineage_gap_report"]
 
 
 def _check(spark, data_dir, name):
