@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazelake.jobs import _warehouse as w
-from hazelake.plans import models as m
-from hazelake.plans import reports as r
-from hazelake.plans import warehouse as wh
+from hazelake.jobs import _warehouse as stored
+from hazelake.plans import models as model_plan
+from hazelake.plans import reports as report_plan
+from hazelake.plans import warehouse as warehouse_plan
 from hazelake.plans.quality import quality_report as _quality_report
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, RAW_COLUMNS
 from hazelake.sources import Lake
@@ -20,31 +20,31 @@ def raw_readings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return m.publish_model_views(spark, lake.raw_lines(), lake.stations())
+    return model_plan.publish_model_views(spark, lake.raw_lines(), lake.stations())
 
 
 def staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines, published as view `stg_aqi`."""
     _publish(spark, data_dir)
-    return spark.table(m.STAGED_VIEW)
+    return spark.table(model_plan.STAGED_VIEW)
 
 
 def long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six rows per line, missing values kept, published as `int_aqi_long`."""
     _publish(spark, data_dir)
-    return spark.table(m.LONG_VIEW)
+    return spark.table(model_plan.LONG_VIEW)
 
 
 def fact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long readings with a value, published as `fact_aqi`."""
     _publish(spark, data_dir)
-    return spark.table(m.FACT_VIEW)
+    return spark.table(model_plan.FACT_VIEW)
 
 
 def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station rows unchanged, published as `stg_stations` and `dim_stations`."""
     _publish(spark, data_dir)
-    return spark.table(m.DIM_VIEW)
+    return spark.table(model_plan.DIM_VIEW)
 
 
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,49 +55,49 @@ def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write `aqi_fact` (by month, clustered by pollutant) and read it back."""
     lake = Lake(spark, data_dir)
-    w.build_fact_table(lake)
-    return w.stored_fact(lake)
+    stored.build_fact_table(lake)
+    return stored.stored_fact(lake)
 
 
 def warehouse_stations_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register `stations_ext`, write `stations_info` and read it back."""
     lake = Lake(spark, data_dir)
-    w.build_stations_table(lake)
-    return w.stored_stations(lake)
+    stored.build_stations_table(lake)
+    return stored.stored_stations(lake)
 
 
 def warehouse_enriched_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write fact, stations and `aqi_enriched`; return the enriched table."""
     lake = Lake(spark, data_dir)
-    w.build_warehouse(lake)
-    return w.stored_enriched(lake)
+    stored.build_warehouse(lake)
+    return stored.stored_enriched(lake)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, rebuild every table, store the checks; returns `aqi_enriched`."""
-    return w.refresh_warehouse(Lake(spark, data_dir))
+    return stored.refresh_warehouse(Lake(spark, data_dir))
 
 
 def fact_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fact rows of 2010-2023, reading only those months."""
     lake = Lake(spark, data_dir)
-    w.ensure_warehouse(lake)
-    return w.stored_fact(lake, FIRST_YEAR, LAST_YEAR)
+    stored.ensure_warehouse(lake)
+    return stored.stored_fact(lake, FIRST_YEAR, LAST_YEAR)
 
 
 def fact_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and missing readings per month and pollutant of the fact."""
-    return wh.fact_month_profile(w.staged_lines(Lake(spark, data_dir)))
+    return warehouse_plan.fact_month_profile(stored.staged_lines(Lake(spark, data_dir)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen declared checks over the stored tables, written as a table."""
     lake = Lake(spark, data_dir)
-    w.ensure_warehouse(lake)
+    stored.ensure_warehouse(lake)
     checks = _quality_report(
-        w.stations_ext(lake), w.stored_fact(lake), w.stored_stations(lake), w.stored_enriched(lake)
+        stored.stations_ext(lake), stored.stored_fact(lake), stored.stored_stations(lake), stored.stored_enriched(lake)
     )
-    return w.write_table(checks, lake.table_path(w.QUALITY))
+    return stored.write_table(checks, lake.table_path(stored.QUALITY))
 
 
 REPORT_VIEWS = (
@@ -115,20 +115,20 @@ def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every model and report view, store the starter tables and
     write the check results; returns the checks."""
     lake = Lake(spark, data_dir)
-    enriched = m.publish_model_views(spark, lake.raw_lines(), lake.stations())
-    staged = spark.table(m.STAGED_VIEW)
-    dim = spark.table(m.DIM_VIEW)
-    r.report_trend(staged, dim).createOrReplaceTempView("report_trend")
-    r.report_summary(staged, dim).createOrReplaceTempView("report_summary")
-    r.report_category(enriched).createOrReplaceTempView("report_category")
-    r.report_yearly(staged, dim).createOrReplaceTempView("report_yearly")
-    r.report_cities(staged, dim).createOrReplaceTempView("report_cities")
-    r.report_city_trend(staged, dim).createOrReplaceTempView("report_city_trend")
-    r.report_metro_trend(staged, dim).createOrReplaceTempView("report_metro_trend")
-    seed = w.write_table(m.example_seed(spark), lake.table_path("example_seed"))
-    w.write_table(m.example_filtered(seed), lake.table_path("example_filtered"))
-    w.ensure_warehouse(lake)
+    enriched = model_plan.publish_model_views(spark, lake.raw_lines(), lake.stations())
+    staged = spark.table(model_plan.STAGED_VIEW)
+    dim = spark.table(model_plan.DIM_VIEW)
+    report_plan.report_trend(staged, dim).createOrReplaceTempView("report_trend")
+    report_plan.report_summary(staged, dim).createOrReplaceTempView("report_summary")
+    report_plan.report_category(enriched).createOrReplaceTempView("report_category")
+    report_plan.report_yearly(staged, dim).createOrReplaceTempView("report_yearly")
+    report_plan.report_cities(staged, dim).createOrReplaceTempView("report_cities")
+    report_plan.report_city_trend(staged, dim).createOrReplaceTempView("report_city_trend")
+    report_plan.report_metro_trend(staged, dim).createOrReplaceTempView("report_metro_trend")
+    seed = stored.write_table(model_plan.example_seed(spark), lake.table_path("example_seed"))
+    stored.write_table(model_plan.example_filtered(seed), lake.table_path("example_filtered"))
+    stored.ensure_warehouse(lake)
     checks = _quality_report(
-        w.stations_ext(lake), w.stored_fact(lake), w.stored_stations(lake), w.stored_enriched(lake)
+        stored.stations_ext(lake), stored.stored_fact(lake), stored.stored_stations(lake), stored.stored_enriched(lake)
     )
-    return w.write_table(checks, lake.table_path("model_checks"))
+    return stored.write_table(checks, lake.table_path("model_checks"))
