@@ -92,13 +92,16 @@ def station_coverage(staged: DataFrame) -> DataFrame:
 def duplicate_readings_report(staged: DataFrame) -> DataFrame:
     """Station hours reported more than once, and whether the copies differ.
 
-    Lines are first reduced to one row per station, time and distinct set
-    of six readings (grouping treats NULL = NULL and NaN = NaN), so that
-    identical repeats collapse in the map-side partial aggregation.
+    Lines are clustered once by station and time; both aggregation levels
+    (per distinct set of six readings, where grouping treats NULL = NULL
+    and NaN = NaN, then per station hour) run inside those partitions, so
+    the lines cross the network a single time. Hashing on the time as well
+    spreads a high-frequency station over all tasks.
     """
     readings = [p.column for p in POLLUTANTS]
     versions = (
         staged.where(F.col("station_code").isNotNull() & F.col("datetime").isNotNull())
+        .repartition("station_code", "datetime")
         .groupBy("station_code", "datetime", *readings)
         .agg(F.count(F.lit(1)).alias("n"))
     )
