@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESULT_COLUMNS = ("table_name", "column_name", "check_name", "failures", "passed")
-
 
 @dataclass(frozen=True)
 class CheckSpec:

@@ -13,15 +13,6 @@ from pyspark.sql import functions as F
 
 from hazelake.functions import is_csv_path, landing_path
 
-MANIFEST_COLUMNS = (
-    "landed_path",
-    "source_path",
-    "upload_id",
-    "batch_id",
-    "uploaded_at",
-    "n_uploads",
-)
-
 
 def counted_attempts(uploads: DataFrame, prefix: str = "aqi_data/") -> DataFrame:
     """Successful attempts on `.csv` files, with the path they landed at."""

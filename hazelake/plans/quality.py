@@ -36,11 +36,6 @@ def quality_report(
     )
 
 
-def stream_check_rows(aqi_fact: DataFrame, aqi_enriched: DataFrame) -> DataFrame:
-    """The eight not-null checks of the fact and enriched tables."""
-    return run_checks([(FACT_CHECKS, aqi_fact), (ENRICHED_CHECKS, aqi_enriched)])
-
-
 def duplicate_station_codes(stations: DataFrame) -> DataFrame:
     """Non-NULL station codes with more than one metadata row (exact match)."""
     return (

@@ -18,8 +18,6 @@ from hazelake.operators import join_stations, unpivot_readings
 from hazelake.plans.models import STAGED_READINGS_SQL, staged_readings
 from hazelake.pollutants import POLLUTANTS
 
-FACT_COLUMNS = ("station_code", "datetime", "parameter", "value", "unit")
-ENRICHED_COLUMNS = (*FACT_COLUMNS, "city", "state", "agency")
 PARTITION_COLUMN = "month"
 # Sort inside each month: pollutant first (clustering), then station and time.
 CLUSTER_ORDER = (PARTITION_COLUMN, "parameter", "station_code", "datetime")

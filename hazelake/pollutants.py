@@ -40,9 +40,6 @@ RAW_COLUMNS: tuple[str, ...] = (
     "Remarks",
 )
 
-# Columns a station metadata row must carry for the join; others pass through.
-STATION_COLUMNS: tuple[str, ...] = ("file_name", "city", "state", "agency")
-
 # The eight metro cities of the dashboard and the metro report.
 METRO_CITIES: tuple[str, ...] = (
     "Delhi",
