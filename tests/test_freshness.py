@@ -41,3 +41,23 @@ def test_stopped_build_is_rebuilt(spark, data_root, scratch):
     w.ensure_warehouse(lake)
     assert w._stored_signature(lake, w._SIGNATURE) == w.input_signature(lake)
     assert w.stored_enriched(lake).count() == rows
+
+
+def test_refreshes_are_repeatable(spark, data_root, scratch):
+    from hazelake.jobs import models
+
+    inputs = os.path.join(scratch, "inputs")
+    _copy_inputs(spark, os.path.join(data_root, "sf0.001"), inputs)
+    lake = Lake(spark, inputs)
+    models.warehouse_refresh(spark, inputs)
+    tables = [w.FACT, w.STATIONS_INFO, w.ENRICHED, w.MANIFEST, w.QUALITY]
+    first = {t: [tuple(r) for r in spark.read.parquet(lake.table_path(t)).collect()] for t in tables}
+    models.warehouse_refresh(spark, inputs)
+    for t in tables:
+        again = [tuple(r) for r in spark.read.parquet(lake.table_path(t)).collect()]
+        assert sorted(map(repr, again)) == sorted(map(repr, first[t])), t
+    checks = sorted(map(repr, models.model_refresh(spark, inputs).collect()))
+    seed = [tuple(r) for r in spark.read.parquet(lake.table_path("example_seed")).collect()]
+    assert sorted(map(repr, models.model_refresh(spark, inputs).collect())) == checks
+    assert sorted(map(repr, seed)) == ["(1,)", "(None,)"]
+    assert spark.read.parquet(lake.table_path("example_filtered")).collect()[0].id == 1
