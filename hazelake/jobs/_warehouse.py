@@ -126,6 +126,24 @@ def build_warehouse(lake: Lake) -> None:
     _store_signature(lake, _SIGNATURE, signature)
 
 
+def derived_table(lake: Lake, name: str, build) -> DataFrame:
+    """A table computed from the stored warehouse by `build(lake)`, kept
+    until the warehouse is rebuilt from other inputs.
+
+    The warehouse is brought up to date first; the table is rewritten only
+    when its marker differs from the warehouse's input signature.
+    """
+    ensure_warehouse(lake)
+    signature = _stored_signature(lake, _SIGNATURE)
+    marker = f"_{name}_signature"
+    path = lake.table_path(name)
+    if not signature or _stored_signature(lake, marker) != signature:
+        _store_signature(lake, marker, "")
+        build(lake).write.mode("overwrite").parquet(path)
+        _store_signature(lake, marker, signature or "")
+    return lake.spark.read.parquet(path)
+
+
 def ensure_warehouse(lake: Lake) -> None:
     """Build the warehouse unless it was already built from these inputs."""
     if _stored_signature(lake, _SIGNATURE) != input_signature(lake):

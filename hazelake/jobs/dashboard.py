@@ -17,8 +17,9 @@ def _base(lake: Lake) -> DataFrame:
 
 
 def _stored_base(lake: Lake) -> DataFrame:
-    """The base computed once and kept as a table for the per-view jobs."""
-    return stored.write_table(_base(lake), lake.table_path("dashboard_base"))
+    """The base computed once per warehouse build and kept as a table for
+    the per-view jobs."""
+    return stored.derived_table(lake, "dashboard_base", _base)
 
 
 def _selection(lake: Lake) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from hazelake.jobs import reports
+from hazelake.jobs import dashboard, reports
 from hazelake.jobs import _warehouse as w
 from hazelake.sources import Lake
 
@@ -23,10 +23,15 @@ def test_reports_follow_changed_inputs(spark, data_root, scratch):
     inputs = os.path.join(scratch, "inputs")
     _copy_inputs(spark, source, inputs)
     before = reports.report_summary(spark, inputs).count()
+    cities_before = {r.option for r in dashboard.dashboard_options(spark, inputs).collect()
+                     if r.dimension == "city"}
     # Keep only the lines of Delhi's stations: fewer cities must show up.
     _copy_inputs(spark, source, inputs, F.col("source_file").contains("-DL"))
     after = {r.city for r in reports.report_summary(spark, inputs).collect()}
     assert after <= {"Delhi", None} and before > len(after)
+    cities_after = {r.option for r in dashboard.dashboard_options(spark, inputs).collect()
+                    if r.dimension == "city"}
+    assert cities_after == {"Delhi"} and len(cities_before) > 1
 
 
 def test_stopped_build_is_rebuilt(spark, data_root, scratch):
