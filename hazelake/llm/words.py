@@ -11,7 +11,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled alone.
 SLICE_BYTES = 2 << 20
@@ -86,6 +89,14 @@ class Words:
     def doc_index(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.ptr) - 1), self.counts)
 
+    def run_hashes(self, size: int) -> np.ndarray:
+        """Hash of the `size` words from each word on, across texts too."""
+        n = max(len(self.hash) - size + 1, 0)
+        value = np.zeros(n, np.uint64)
+        for i in range(size):
+            value = value * np.uint64(_SHINGLE) + self.hash[i : n + i]
+        return mix(value)
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows; nulls are empty."""
@@ -139,9 +150,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     ends = np.repeat(words.ptr[1:], counts)
     doc = words.doc_index()
     if n >= size:
-        value = np.zeros(n - size + 1, np.uint64)
-        for i in range(size):
-            value = value * np.uint64(_SHINGLE) + words.hash[i : n - size + 1 + i]
+        value = words.run_hashes(size)
         whole = np.flatnonzero(np.arange(n - size + 1) + size <= ends[: n - size + 1])
         value, owner = value[whole], doc[whole]
     else:
@@ -153,10 +162,10 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             more = counts[short] > i
             at = words.ptr[short[more]] + i
             extra[more] = extra[more] * np.uint64(_SHINGLE) + words.hash[at] + np.uint64(i + 1)
-        value, owner = np.concatenate([value, extra]), np.concatenate([owner, short])
+        value, owner = np.concatenate([value, mix(extra)]), np.concatenate([owner, short])
         order = np.argsort(owner, kind="stable")
         value, owner = value[order], owner[order]
-    return mix(value), owner
+    return value, owner
 
 
 def distinct_per_text(value: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,3 +176,32 @@ def distinct_per_text(value: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.
     first[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
     value, owner = value[first], owner[first]
     return value, np.searchsorted(owner, np.arange(n + 1))
+
+
+def cut_words(docs: DataFrame, text_col: str, cut_col: str, separators: bytes = ASCII_SPACE) -> DataFrame:
+    """`docs` without the words that `cut_col` names in each text.
+
+    `cut_col` holds structs of first word and number of words, in order and apart;
+    null or empty leaves the text as it is. What follows a cut word up to the next
+    word goes with it.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        out = []
+        for text, spans in zip(texts, cuts):
+            if text is None or spans is None or not len(spans):
+                out.append(text)
+                continue
+            words = split_words(pa.array([text]), separators)
+            raw, kept, at = words.data, [], 0
+            for span in spans:
+                first, count = span.values() if isinstance(span, dict) else span
+                if first >= len(words.start):
+                    break
+                kept.append(raw[at : words.start[first]].tobytes())
+                at = words.start[first + count] if first + count < len(words.start) else len(raw)
+            out.append(b"".join([*kept, raw[at:].tobytes()]).decode())
+        return pd.Series(out, dtype=object)
+
+    return docs.withColumn(text_col, F.when(F.size(cut_col) > 0, cut(text_col, cut_col)).otherwise(F.col(text_col)))
