@@ -3,11 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazelake.llm import jaccard
-from hazelake.llm.tables import read_table
+from hazelake.llm import bpe, decontaminate, jaccard, language, quality, repeats, urls
+from hazelake.llm.tables import fold, read_table
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of 5-word shingles and its group of near copies."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict: allowed or blocked, and by which rule."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents repeat, with a document that has them first."""
+    return repeats.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in phrases of the benchmark."""
+    return decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text decoded from them."""
+    docs = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return bpe.decode(docs).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; a quarter of the labels is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 4) == 2).alias("held_out"))
+    model = quality.fit(docs.where("not held_out"), read_table(spark, folder, "labels"))
+    return quality.scored(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (fold("doc_id", 4) == 2).alias("held_out")
+    )
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.session import shared_dir
 
@@ -24,3 +25,8 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """Which of `folds` parts a row belongs to, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
