@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm import bpe, decontaminate, jaccard, language, quality, repeats, urls
+from hazelake.llm import articles, bpe, decontaminate, jaccard, language, quality, repeats, urls, vectors
 from hazelake.llm.tables import fold, read_table
 
 
@@ -57,3 +57,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
     model = language.fit(docs.where("not held_out"))
     return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return articles.extract(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar embeddings for every hundredth one, searched among all."""
+    rows = read_table(spark, folder, "embeddings")
+    return vectors.top_k(rows, rows.where("vec_id % 100 = 0"))
