@@ -271,8 +271,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id")
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with the words of benchmark phrases cut from the texts; all columns stay."""
-    rows = docs.withColumn("__row", F.struct(*docs.columns))
-    hits = benchmark_hits(rows.select("__row", F.col(text_col).alias("text")), benchmark)
+    rest = F.struct(*[c for c in docs.columns if c != text_col], F.lit(0).alias("__none"))
+    hits = benchmark_hits(docs.select(rest.alias("__rest"), F.col(text_col).alias("text")), benchmark)
     return cut_words(hits, "text", "spans", ASCII_NON_WORD).select(
-        *[F.col("text").alias(c) if c == text_col else F.col("__row")[c].alias(c) for c in docs.columns]
+        *[F.col("text").alias(c) if c == text_col else F.col("__rest")[c].alias(c) for c in docs.columns]
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm import articles, bpe, decontaminate, jaccard, language, quality, repeats, urls, vectors
+from hazelake.llm import articles, bpe, decontaminate, jaccard, language, perplexity, quality, repeats, urls, vectors
 from hazelake.llm.tables import fold, read_table
 
 
@@ -68,3 +68,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar embeddings for every hundredth one, searched among all."""
     rows = read_table(spark, folder, "embeddings")
     return vectors.top_k(rows, rows.where("vec_id % 100 = 0"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability by words and by the suffix tree; a fifth is held out from learning."""
+    held_out = fold("doc_id", 5) == 1
+    return perplexity.scores(read_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
