@@ -18,7 +18,7 @@ STATION_PATTERN = r"-([A-Z0-9]+)\.csv"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Text accepted as a reading: a decimal or exponent number, or NaN.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
+NUMBER_PATTERN = r"\A(?:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 # Severity bands, in increasing order, and the upper bound (inclusive) of
 # each but the last. The same thresholds apply to every pollutant.

@@ -108,9 +108,12 @@ def build_warehouse(lake: Lake) -> None:
     """Rebuild fact, stations and enriched tables from the current inputs.
 
     The input signatures are cleared first and stored last, so tables left
-    half-written by a stopped build are never taken as current.
+    half-written by a stopped build are never taken as current. They are taken
+    before the inputs are read: a file that lands meanwhile makes the next
+    query build again.
     """
     spark = lake.spark
+    signature = input_signature(lake)
     _store_signature(lake, _SIGNATURE, "")
     _store_signature(lake, _STAGED_SIGNATURE, "")
     wh.build_fact(lake.raw_lines(), lake.table_path(FACT), lake.table_path(STAGED_LINES))
@@ -121,7 +124,6 @@ def build_warehouse(lake: Lake) -> None:
         spark.read.parquet(lake.table_path(STATIONS_INFO)),
         lake.table_path(ENRICHED),
     )
-    signature = input_signature(lake)
     _store_signature(lake, _STAGED_SIGNATURE, signature)
     _store_signature(lake, _SIGNATURE, signature)
 

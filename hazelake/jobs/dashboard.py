@@ -27,7 +27,7 @@ def _selection(lake: Lake) -> DataFrame:
 
 
 def dashboard_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _base(Lake(spark, data_dir))
+    return _stored_base(Lake(spark, data_dir)).orderBy("city", "year")
 
 
 def dashboard_options(spark: SparkSession, data_dir: str) -> DataFrame:

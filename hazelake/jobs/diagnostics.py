@@ -10,6 +10,7 @@ from hazelake.plans.incremental import merge_fact_by_file, resume_landing
 from hazelake.plans import landing as landing_plan
 from hazelake.plans import quality
 from hazelake.sources import Lake
+from hazelake.sources.headers import validate_deliveries
 
 
 def station_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +61,15 @@ def upload_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_files_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the upload log run by run, resuming after the last committed run."""
     lake = Lake(spark, data_dir)
-    return resume_landing(lake.uploads(), lake.table_path("landing_runs"), runs_per_commit=16)
+    return resume_landing(lake.uploads(), lake.table_path("landing_runs"))
 
 
 def fact_merge_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored fact current by replacing each newly landed file's rows."""
     lake = Lake(spark, data_dir)
-    return merge_fact_by_file(
-        lake.raw_lines(), lake.uploads(), lake.table_path("fact_merge"), runs_per_step=32
-    )
+    return merge_fact_by_file(lake.raw_lines(), lake.uploads(), lake.table_path("fact_merge"))
+
+
+def header_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered export files whose header names or column order are wrong, and those accepted."""
+    return validate_deliveries(Lake(spark, data_dir).delivered_files())

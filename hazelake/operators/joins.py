@@ -7,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest station table that is shipped whole to every task. Station rows
-# are a few hundred bytes, so this stays in the tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    The check reads at most `max_rows + 1` rows, so it stays cheap however
-    large the table grows.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def join_stations(
     fact: DataFrame,
@@ -27,18 +14,15 @@ def join_stations(
     *,
     key: str = "station_code",
     columns: Sequence[str] = ("city", "state", "agency"),
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left outer join of facts to station rows on `key` = `file_name`.
 
     Codes compare exactly (case and white space matter). A code with two
     station rows doubles its facts; an unknown or NULL code keeps its facts
-    with NULL station columns. A station table of checked size is
-    broadcast, so the fact is never shuffled; a larger one falls back to a
-    shuffled join, where adaptive execution splits hot station codes.
+    with NULL station columns. Spark picks the join by the station table's
+    size: a small one is broadcast, so the fact is not shuffled; with a larger
+    one, adaptive execution splits hot station codes.
     """
     side = stations.select(F.col("file_name").alias("_station_key"), *[F.col(c) for c in columns])
-    if fits_broadcast(side, max_broadcast_rows):
-        side = F.broadcast(side)
     joined = fact.join(side, fact[key] == side["_station_key"], "left")
     return joined.drop("_station_key")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions import aqi_band, band_level, round_half_away, settle, year_of
-from hazelake.operators import fits_broadcast
 from hazelake.operators.aggregates import exact_hundredths_mean_half_even
 from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, LABELS, METRO_CITIES
@@ -105,8 +104,6 @@ def dashboard_selection(base: DataFrame, views: DataFrame) -> DataFrame:
         "year_to",
     )
     side = base.select(*BASE_COLUMNS)
-    if fits_broadcast(side):
-        side = F.broadcast(side)
     joined = per_city.join(side, "city")
     chosen = joined.where(
         F.array_contains("parameters", F.col("parameter"))

@@ -1,18 +1,15 @@
 """Restartable incremental jobs: landing run by run, and keeping the stored
 fact current by replacing the rows of each newly landed file.
 
-Both commit their progress with Spark's own job commit. A unit of work
-(a landing run, or a merge step) writes its own partition of a log table
-with dynamic partition overwrite, and that partition appears only when the
-job commits. On restart, units whose partition exists are skipped and the
-rest are redone from scratch; redoing a unit overwrites exactly what it
-wrote before, so a stop at any point cannot lose or repeat work.
+Both keep a log table with a partition per unit of work (a landing run, or a
+merge), which appears as a whole when the unit is done. On restart, logged
+units are skipped and the rest are redone from scratch; redoing a unit
+overwrites exactly what it wrote before, so a stop at any point cannot lose
+or repeat work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +25,6 @@ class Interrupted(RuntimeError):
     """Raised when a job stops on request after a number of commits."""
 
 
-def _chunks(items: Sequence, size: int) -> Iterator[list]:
-    if size < 1:
-        raise ValueError("chunk size must be at least 1")
-    for i in range(0, len(items), size):
-        yield list(items[i : i + size])
-
-
-def committed_values(spark: SparkSession, path: str, column: str) -> set:
-    """Distinct values of a log table's partition column; empty when the
-    table does not exist yet. The log holds one value per unit of work."""
-    try:
-        rows = spark.read.parquet(path).select(column).distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
-
-
 def _write_partitions(df: DataFrame, path: str, column: str) -> None:
     (
         df.write.mode("overwrite")
@@ -65,32 +45,37 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def resume_landing(
-    uploads: DataFrame,
-    runs_path: str,
-    *,
-    runs_per_commit: int = 1,
-    max_commits: int | None = None,
-) -> DataFrame:
+def resume_landing(uploads: DataFrame, runs_path: str, *, max_commits: int | None = None) -> DataFrame:
     """Land the runs of the upload log (one per batch_id, ascending) that
     are not committed yet, then return the manifest of all committed runs.
 
-    Each commit writes the counted attempts of its runs, plus one marker row
-    per run so that a run without successful attempts is committed too.
-    `max_commits` stops the job (raising `Interrupted`) after that many
-    commits, which is how a stop midway is exercised.
+    The log is read once: the counted attempts of all pending runs are written
+    to a staging folder, a partition per run, with one marker row each so that
+    a run without successful attempts is committed too. Moving its partition
+    into place commits a run. `max_commits` stops the job (raising
+    `Interrupted`) after that many runs.
     """
     spark = uploads.sparkSession
-    done = committed_values(spark, runs_path, "batch_id")
-    batches = sorted(r[0] for r in uploads.select("batch_id").distinct().collect())
-    pending = [b for b in batches if b not in done]
-    attempts = counted_attempts(uploads).distinct()
-    for i, runs in enumerate(_chunks(pending, runs_per_commit)):
+    staging = f"{runs_path}_staging"
+    markers = uploads.select("batch_id").distinct()
+    rows = counted_attempts(uploads).distinct().unionByName(markers, allowMissingColumns=True)
+    try:
+        done = spark.read.schema(RUN_SCHEMA).parquet(runs_path).select("batch_id").distinct()
+        rows = rows.join(done, "batch_id", "left_anti")
+    except AnalysisException:
+        pass  # nothing is landed yet
+    rows.select(*RUN_SCHEMA.fieldNames()).repartition("batch_id").write.mode("overwrite").partitionBy(
+        "batch_id"
+    ).parquet(staging)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in files.listStatus(path(staging)) if s.isDirectory()]
+    files.mkdirs(path(runs_path))
+    for i, name in enumerate(sorted(names, key=lambda n: int(n.partition("=")[2]))):
         if max_commits is not None and i >= max_commits:
-            raise Interrupted(f"stopped after {i} commits")
-        rows = attempts.where(F.col("batch_id").isin(runs)).select(*RUN_SCHEMA.fieldNames())
-        markers = spark.createDataFrame([(None, None, None, None, b) for b in runs], RUN_SCHEMA)
-        _write_partitions(rows.unionByName(markers), runs_path, "batch_id")
+            raise Interrupted(f"stopped after {i} runs")
+        if not files.rename(path(f"{staging}/{name}"), path(f"{runs_path}/{name}")):
+            raise OSError(f"cannot move {staging}/{name} to {runs_path}")
     return landed_manifest(spark, runs_path)
 
 
@@ -123,22 +108,6 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
-def merge_steps(raw: DataFrame, uploads: DataFrame, runs_per_step: int) -> list[list[int]]:
-    """Landing runs in order of their first upload, grouped into steps.
-
-    Step 0 (an empty list) merges files that have lines but were never
-    uploaded, such as files placed by hand.
-    """
-    landings = counted_attempts(uploads)
-    order = (
-        landings.groupBy("batch_id")
-        .agg(F.min("uploaded_at").alias("t"))
-        .orderBy("t", "batch_id")
-        .collect()
-    )
-    return [[]] + list(_chunks([r["batch_id"] for r in order], runs_per_step))
-
-
 def _current_index(spark: SparkSession, index_path: str) -> DataFrame:
     """(source_file, month) of the rows each file has in the fact now: the
     entries of the last step that merged the file."""
@@ -163,73 +132,87 @@ def _partition_dir(month) -> str:
     return f"{PARTITION_COLUMN}={value}"
 
 
-def merge_fact_by_file(
-    raw: DataFrame,
-    uploads: DataFrame,
-    root: str,
-    *,
-    runs_per_step: int = 1,
-    max_steps: int | None = None,
-) -> DataFrame:
-    """Replace the fact rows of each landed file with the rows of its lines.
+def merge_fact_by_file(raw: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
+    """Replace the fact rows of each newly landed file with the rows of its lines.
 
-    The fact (under `root`/fact) keeps monthly partitions; a step rewrites
-    only the months that the step's files had or now have rows in. Each
-    step runs in two committed phases:
+    A file is due when one of its counted uploads was not merged yet, whenever
+    that upload was logged, or when it has lines, no upload, and was never
+    merged (such as files placed by hand). All files that are due are replaced
+    in one pass over the lines, which gives the fact that merging them one
+    landing after the other would give.
+
+    The fact (under `root`/fact) keeps monthly partitions; a merge rewrites
+    only the months that its files had or now have rows in. It runs in two
+    committed phases:
 
     1. the complete new content of its months is written to
-       `root`/staging/step=<k>, and the step is logged in `root`/staged_log;
+       `root`/staging/step=<k>, and the merge is logged in `root`/staged_log;
     2. those months of the fact are replaced from the staging copy, and the
        file index (`root`/file_index, which months hold each file's rows)
-       gets the step's partition, which is the step's commit.
+       gets the merge's partition, which is its commit.
 
-    A restart redoes an uncommitted step from phase 2 when phase 1 was
+    A restart redoes an uncommitted merge from phase 2 when phase 1 was
     logged, so a stop while month folders are being swapped never loses
     the rows of other files. Returns the fact with `source_file`.
     """
     spark = raw.sparkSession
     paths = _MergePaths(root)
-    done = committed_values(spark, paths.index, "step")
-    staged = committed_values(spark, paths.staged_log, "step")
-    landings = counted_attempts(uploads)
-    steps = merge_steps(raw, uploads, runs_per_step)
-    commits = 0
-    for k, runs in enumerate(steps):
-        if k in done:
-            continue
-        if max_steps is not None and commits >= max_steps:
-            raise Interrupted(f"stopped after {commits} steps")
-        if k not in staged:
-            if k == 0:
-                landed = landings.select(F.col("landed_path").alias("source_file"))
-                files = raw.select("source_file").distinct().join(landed, "source_file", "left_anti")
-            else:
-                files = (
-                    landings.where(F.col("batch_id").isin(runs))
-                    .select(F.col("landed_path").alias("source_file"))
-                    .distinct()
-                )
-            _stage_step(spark, raw, files, k, paths)
-        _apply_step(spark, k, paths)
-        commits += 1
+    step = _last_step(spark, paths.index) + 1
+    if _last_step(spark, paths.staged_log) == step:
+        _apply_step(spark, step, paths)
+        step += 1
+    due = files_due(spark, raw, uploads, paths, step)
+    if not due.isEmpty():
+        _stage_step(spark, raw, due, step, paths)
+        _apply_step(spark, step, paths)
     try:
         return spark.read.schema(MERGE_SCHEMA).parquet(paths.fact).drop(PARTITION_COLUMN)
     except AnalysisException:
         return spark.createDataFrame([], MERGE_SCHEMA).drop(PARTITION_COLUMN)
 
 
+def _last_step(spark: SparkSession, log_path: str) -> int:
+    """The greatest step of a log table; -1 when there is none."""
+    try:
+        last = spark.read.parquet(log_path).agg(F.max("step")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if last is None else int(last)
+
+
+def files_due(
+    spark: SparkSession, raw: DataFrame, uploads: DataFrame, paths: _MergePaths, step: int
+) -> DataFrame:
+    """(source_file, upload_id) of landings not merged before `step`; a file
+    without upload has a NULL upload_id."""
+    landed = counted_attempts(uploads).select(F.col("landed_path").alias("source_file"), "upload_id").distinct()
+    by_hand = (
+        raw.select("source_file")
+        .distinct()
+        .join(landed, "source_file", "left_anti")
+        .withColumn("upload_id", F.lit(None).cast("long"))
+    )
+    due = landed.unionByName(by_hand)
+    if step == 0:
+        return due
+    merged = spark.read.parquet(paths.merged_files).where(F.col("step") < step)
+    same = due["upload_id"].eqNullSafe(merged["upload_id"]) & (due["source_file"] == merged["source_file"])
+    return due.join(merged, same, "left_anti")
+
+
 class _MergePaths:
     def __init__(self, root: str):
         self.root = root
         self.fact = f"{root}/fact"
         self.index = f"{root}/file_index"
         self.staged_log = f"{root}/staged_log"
+        self.merged_files = f"{root}/step_files"
 
     def staging(self, step: int) -> str:
         return f"{self.root}/staging/step={step}"
 
     def step_files(self, step: int) -> str:
-        return f"{self.root}/step_files/step={step}"
+        return f"{self.merged_files}/step={step}"
 
 
 # Months a staged step replaces; a step touching no month logs one row with
@@ -244,11 +227,11 @@ STAGED_LOG_SCHEMA = T.StructType(
 
 
 def _stage_step(
-    spark: SparkSession, raw: DataFrame, files: DataFrame, step: int, paths: _MergePaths
+    spark: SparkSession, raw: DataFrame, due: DataFrame, step: int, paths: _MergePaths
 ) -> None:
-    """Phase 1: the step's files, and the new content of every month they touch."""
-    files.write.mode("overwrite").parquet(paths.step_files(step))
-    files = spark.read.parquet(paths.step_files(step))
+    """Phase 1: the step's landings, and the new content of every month their files touch."""
+    due.write.mode("overwrite").parquet(paths.step_files(step))
+    files = spark.read.parquet(paths.step_files(step)).select("source_file").distinct()
     lines = raw.join(files, "source_file", "left_semi")
     new = with_month(warehouse_fact(lines, with_source=True)).select(*MERGE_SCHEMA.fieldNames())
     old_months = (
@@ -284,7 +267,7 @@ def _apply_step(spark: SparkSession, step: int, paths: _MergePaths) -> None:
     """Phase 2: swap the step's months into the fact, then commit the index."""
     log = spark.read.schema(STAGED_LOG_SCHEMA).parquet(paths.staged_log)
     months = [r[0] for r in log.where((F.col("step") == step) & F.col("touched")).collect()]
-    files = spark.read.parquet(paths.step_files(step))
+    files = spark.read.parquet(paths.step_files(step)).select("source_file").distinct()
     entries = spark.createDataFrame([], INDEX_SCHEMA).drop("step")
     if months:
         staged = spark.read.schema(MERGE_SCHEMA).parquet(paths.staging(step))

@@ -92,7 +92,15 @@ def report_monthly(staged: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _keep_years(staged: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    return staged.where(year_of("datetime").between(first_year, last_year))
+    """Lines of these years, by a range that the scan can skip files with."""
+    start, end = (F.lit(f"{year:04d}-01-01").cast("timestamp") for year in (first_year, last_year + 1))
+    return staged.where((F.col("datetime") >= start) & (F.col("datetime") < end))
+
+
+def _keep_stations(staged: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Lines of the chosen stations only, before anything is aggregated."""
+    codes = chosen.select(F.col("file_name").alias("station_code")).distinct()
+    return staged.join(codes, "station_code", "left_semi")
 
 
 def report_cities(
@@ -103,7 +111,7 @@ def report_cities(
     """Rounded yearly mean for the listed cities (exact, case-sensitive
     match), no band, ordered by city, year, parameter."""
     chosen = stations.where(F.col("city").isin(list(cities)))
-    means = period_city_means(staged, chosen, "year").where(F.col("city").isin(list(cities)))
+    means = period_city_means(_keep_stations(staged, chosen), chosen, "year").where(F.col("city").isin(list(cities)))
     return _trend(means, with_band=False)
 
 
@@ -121,7 +129,8 @@ def report_metro_trend(
 ) -> DataFrame:
     """`report_trend` restricted to the metro cities and a year range."""
     chosen = stations.where(F.col("city").isin(list(cities)))
-    means = period_city_means(_keep_years(staged, first_year, last_year), chosen, "year")
+    lines = _keep_stations(_keep_years(staged, first_year, last_year), chosen)
+    means = period_city_means(lines, chosen, "year")
     return _trend(means.where(F.col("city").isin(list(cities))), with_band=True)
 
 

@@ -63,25 +63,34 @@ def validate_headers(
     status is 'ok', 'order_differs' (same names, other order), or
     'names_differ'. Only 'ok' files are accepted.
     """
+    return _judged(first_lines(spark, path, glob=glob), ["source_file"], expected)
+
+
+def validate_deliveries(deliveries: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) -> DataFrame:
+    """`validate_headers` for files delivered as text, one row per delivery.
+
+    `deliveries` has delivery_id, source_file and content. An empty file has
+    an empty header and is not accepted.
+    """
+    first = F.regexp_extract("content", r"\A([^\r\n]*)", 1).alias("line")
+    return _judged(deliveries.select("delivery_id", "source_file", first), ["delivery_id", "source_file"], expected)
+
+
+def _judged(lines: DataFrame, keys: list[str], expected: Sequence[str]) -> DataFrame:
     expected_arr = F.array(*[F.lit(n) for n in expected])
-    fields = F.split(F.regexp_replace(F.col("line"), "^﻿", ""), ",")
+    fields = F.split(F.regexp_replace(F.col("line"), "^\ufeff", ""), ",")
     names = F.transform(
         fields,
         lambda f: F.regexp_replace(F.regexp_replace(F.trim(f), '^"|"$', ""), "[^A-Za-z0-9_]", "_"),
     )
-    headers = first_lines(spark, path, glob=glob).select("source_file", names.alias("header"))
+    headers = lines.select(*keys, names.alias("header"))
     same_set = F.array_sort("header") == F.array_sort(expected_arr)
     status = (
         F.when(F.col("header") == expected_arr, "ok")
         .when(same_set, "order_differs")
         .otherwise("names_differ")
     )
-    return headers.select(
-        "source_file",
-        "header",
-        status.alias("status"),
-        (status == "ok").alias("accepted"),
-    )
+    return headers.select(*keys, "header", status.alias("status"), (status == "ok").alias("accepted"))
 
 
 def accepted_lines(raw: DataFrame, checked: DataFrame) -> DataFrame:

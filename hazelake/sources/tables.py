@@ -19,26 +19,7 @@ RAW_TABLE = "aq_raw_readings"
 STATIONS_TABLE = "aq_stations"
 UPLOADS_TABLE = "aq_uploads"
 VIEWS_TABLE = "aq_dashboard_views"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions.
-
-    A few large unsplittable inputs (one Parquet row group, one multi-line
-    CSV file) would otherwise parse every line in one task. With many input
-    files, as on a cluster, the scan is already wide and nothing changes.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan.
-        return df
-    if partitions < cores:
-        # Hash on file and time: as even as round robin, without the local
-        # sort that round robin needs to be deterministic on retry.
-        return df.repartition(cores, "source_file", "From_Date")
-    return df
+DELIVERED_TABLE = "aq_delivered_files"
 
 
 class Lake:
@@ -62,9 +43,9 @@ class Lake:
         return f"{self.root}/{name}"
 
     def stream_path(self, name: str) -> str:
-        """Glob of the files of an input, for a file stream (which needs a
-        folder or a pattern rather than a single file)."""
-        return f"{self.data_dir}/{name}.parquet*"
+        """Pattern that only this input matches, for a file stream (which needs
+        a folder or a pattern rather than a single file)."""
+        return f"{self.data_dir}/{name}.parque[t]"
 
     def read_input(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.input_path(name))
@@ -76,11 +57,8 @@ class Lake:
         lines of unfinished uploads such as `.csv.part` are left out, as a
         `*.csv` file pattern would leave them out of a folder scan.
         """
-        path = self.input_path(RAW_TABLE).replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW `{view}` USING parquet OPTIONS (path '{path}')"
-        )
-        return spread(self.spark.table(view).where(is_csv_path("source_file")))
+        self.read_input(RAW_TABLE).where(is_csv_path("source_file")).createOrReplaceTempView(view)
+        return self.spark.table(view)
 
     def stations(self) -> DataFrame:
         return self.read_input(STATIONS_TABLE)
@@ -90,3 +68,6 @@ class Lake:
 
     def dashboard_views(self) -> DataFrame:
         return self.read_input(VIEWS_TABLE)
+
+    def delivered_files(self) -> DataFrame:
+        return self.read_input(DELIVERED_TABLE)

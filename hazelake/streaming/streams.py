@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazelake.functions import is_csv_path, year_of
-from hazelake.operators import fits_broadcast, unpivot_partials
+from hazelake.operators import unpivot_partials
 from hazelake.operators.aggregates import reading_sums
 from hazelake.plans.landing import counted_attempts, manifest_from_partials
 from hazelake.plans.models import fact_readings, long_readings, staged_readings
@@ -103,8 +103,7 @@ def start_fact_append(
 
 
 def _station_lookup(stations: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    side = stations.select(F.col("file_name").alias("_station_key"), *columns)
-    return F.broadcast(side) if fits_broadcast(side) else side
+    return stations.select(F.col("file_name").alias("_station_key"), *columns)
 
 
 def start_yearly_means(
@@ -158,8 +157,7 @@ def start_quality_counts(
     matching station row. The state is six running totals.
     """
     staged = staged_readings(raw.where(is_csv_path("source_file")))
-    per_code = station_match_counts(stations)
-    side = F.broadcast(per_code) if fits_broadcast(per_code) else per_code
+    side = station_match_counts(stations)
     lines = staged.join(side, staged["station_code"] == side["file_name"], "left")
     totals = lines.agg(*not_null_totals())
 

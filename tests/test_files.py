@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from hazelake.functions import reading_value
 from hazelake.sources import scan_raw_csv
-from hazelake.sources.headers import accepted_lines, validate_headers
+from hazelake.sources.headers import accepted_lines, validate_deliveries, validate_headers
 from hazelake.sources.landing import land
 
 HEADER = "From Date,PM2.5 (ug/m3),PM10 (ug/m3),NO2 (ug/m3),SO2 (ug/m3),CO (mg/m3),Ozone (ug/m3),Remarks\n"
@@ -71,3 +72,19 @@ def test_lenient_csv_table_and_client_fetch(spark, scratch):
     assert is_empty(table.where("1 = 0")) and not is_empty(table)
     frame = fetch_result(table.select("From Date").orderBy("From Date"))
     assert list(frame["From Date"]) == ["2019-01-01 00:00:00", "2019-01-01 01:00:00"]
+
+
+def test_delivered_headers(spark):
+    header = "From Date,PM2.5 (ug/m3),PM10 (ug/m3),NO2 (ug/m3),SO2 (ug/m3),CO (mg/m3),Ozone (ug/m3),Remarks"
+    swapped = header.replace("PM2.5", "x").replace("PM10", "PM2.5").replace("x", "PM10")
+    contents = [header + "\r\n2019", "\ufeff" + header, '"' + header.replace(",", '","') + '"\n', swapped, "", header.lower()]
+    rows = [(i, "aqi_data/1-DL001.csv", text) for i, text in enumerate(contents)]  # made-up deliveries
+    found = validate_deliveries(spark.createDataFrame(rows, "delivery_id long, source_file string, content string"))
+    assert [r["status"] for r in found.orderBy("delivery_id").collect()] == [
+        "ok", "ok", "ok", "order_differs", "names_differ", "names_differ",
+    ]
+
+
+def test_readings_with_a_line_break_are_no_numbers(spark):
+    values = spark.createDataFrame([("12.5",), ("12.5\n",), ("NaN\n",)], "v string").select(reading_value("v"))
+    assert [r[0] for r in values.collect()] == [12.5, None, None]

@@ -66,3 +66,22 @@ def test_refreshes_are_repeatable(spark, data_root, scratch):
     assert sorted(map(repr, models.model_refresh(spark, inputs).collect())) == checks
     assert sorted(map(repr, seed)) == ["(1,)", "(None,)"]
     assert spark.read.parquet(lake.table_path("example_filtered")).collect()[0].id == 1
+
+
+def test_file_landing_during_a_build_is_included_next(spark, data_root, scratch, monkeypatch):
+    inputs = os.path.join(scratch, "inputs")
+    source = os.path.join(data_root, "sf0.001")
+    _copy_inputs(spark, source, inputs, F.col("source_file").contains("-DL"))
+    lake = Lake(spark, inputs)
+    build = w.wh.build_stations
+
+    def land_meanwhile(*args):
+        others = spark.read.parquet(f"{source}/aq_raw_readings.parquet").where(~F.col("source_file").contains("-DL"))
+        others.write.mode("append").parquet(f"{inputs}/aq_raw_readings.parquet")
+        return build(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(w.wh, "build_stations", land_meanwhile)
+        w.build_warehouse(lake)
+    w.ensure_warehouse(lake)
+    assert w.stored_fact(lake).count() == 6 * lake.raw_lines().count()

@@ -1,15 +1,15 @@
 """Stops and restarts of the incremental and streaming jobs, and the copy
 finder against a brute-force comparison."""
 
+import datetime
 import itertools
 import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from hazelake import streaming as st
-from hazelake.plans import catalog
+from hazelake.plans import catalog, incremental
 from hazelake.plans.incremental import Interrupted, merge_fact_by_file, resume_landing
 from hazelake.plans.landing import landing_manifest
 from hazelake.plans.warehouse import warehouse_fact
@@ -26,24 +26,72 @@ def lake(spark, data_root):
     return Lake(spark, os.path.join(data_root, "sf0.001"))
 
 
-def test_landing_resumes_after_stops(spark, lake, scratch):
+def test_landing_resumes_after_any_run(spark, lake, scratch):
     runs = os.path.join(scratch, "runs")
-    for _ in range(3):
+    batches = [r[0] for r in lake.uploads().select("batch_id").distinct().orderBy("batch_id").collect()]
+    for stop in (1, 2, 5):
+        before = len(os.listdir(runs)) if os.path.exists(runs) else 0
         with pytest.raises(Interrupted):
-            resume_landing(lake.uploads(), runs, runs_per_commit=20, max_commits=2)
-    result = resume_landing(lake.uploads(), runs, runs_per_commit=20)
+            resume_landing(lake.uploads(), runs, max_commits=stop)
+        landed = [r[0] for r in spark.read.parquet(runs).select("batch_id").distinct().orderBy("batch_id").collect()]
+        assert landed == batches[: before + stop]
+    result = resume_landing(lake.uploads(), runs)
     assert _same(result, landing_manifest(lake.uploads()))
-    again = resume_landing(lake.uploads(), runs, runs_per_commit=20)
-    assert _same(again, result)
+    assert _same(resume_landing(lake.uploads(), runs), result)
 
 
-def test_merge_by_file_restarts(spark, lake, scratch):
+# Made-up lines and uploads of a lake that changes between merges.
+_UPLOAD = "upload_id long, batch_id long, source_path string, target_path string, status string, uploaded_at timestamp"
+
+
+def _lines(spark, files):
+    rows = [(name, f"{month} 00:00:00", value, *[None] * 6) for name, lines in files.items() for month, value in lines]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+
+
+def _uploads(spark, attempts):
+    rows = [(i, batch, f"/data/{f}", f"aqi_data/{f}", "success", day) for i, batch, f, day in attempts]
+    return spark.createDataFrame(
+        [(*r[:5], datetime.datetime(2020, 1, r[5])) for r in rows], _UPLOAD
+    )
+
+
+def test_merge_follows_every_later_landing(spark, scratch):
     root = os.path.join(scratch, "merge")
-    with pytest.raises(Interrupted):
-        merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=40, max_steps=2)
-    merged = merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=40)
+    a, b, c, d = (f"aqi_data/{n}-DL00{n}.csv" for n in range(1, 5))
+    files = {a: [("2019-01-01", "1"), ("2019-02-01", "2")], b: [("2019-02-01", "3")]}
+    attempts = [(1, 1, "1-DL001.csv", 5)]  # b is placed by hand
+
+    def merged():
+        lines = _lines(spark, files)
+        found = merge_fact_by_file(lines, _uploads(spark, attempts), root)
+        assert _same(found, warehouse_fact(lines, with_source=True))
+        return found.count()
+
+    assert merged() == merged() == 18
+    files[c] = [("2019-03-01", "4")]  # a new file
+    attempts.append((2, 2, "3-DL003.csv", 9))
+    assert merged() == 24
+    files[a] = [("2019-04-01", "7")]  # landed again with other lines, leaving January empty
+    attempts.append((3, 3, "1-DL001.csv", 12))
+    assert merged() == 18
+    files[d] = [("2019-03-01", "8")]  # logged late, with an earlier upload time
+    attempts.append((4, 2, "4-DL004.csv", 1))
+    assert merged() == 24
+
+
+def test_merge_resumes_between_its_phases(spark, lake, scratch, monkeypatch):
+    root = os.path.join(scratch, "merge")
+
+    def stop(*_):
+        raise Interrupted("stopped before the months were swapped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_apply_step", stop)
+        with pytest.raises(Interrupted):
+            merge_fact_by_file(lake.raw_lines(), lake.uploads(), root)
     expected = warehouse_fact(lake.raw_lines(), with_source=True)
-    assert _same(merged, expected)
+    assert _same(merge_fact_by_file(lake.raw_lines(), lake.uploads(), root), expected)
 
 
 def test_stream_manifest_restart(spark, lake, scratch):
@@ -110,27 +158,6 @@ def test_duplicate_files_brute_force(spark):
     assert got == expected
 
 
-def test_merge_redo_from_staging(spark, lake, scratch):
-    # Stop after the first step, stage the second one only (as if the job
-    # died while swapping months), then restart: the staged copy is applied.
-    from hazelake.plans import incremental
-
-    root = os.path.join(scratch, "merge2")
-    with pytest.raises(Interrupted):
-        merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=60, max_steps=1)
-    paths = incremental._MergePaths(root)
-    steps = incremental.merge_steps(lake.raw_lines(), lake.uploads(), 60)
-    files = (
-        incremental.counted_attempts(lake.uploads())
-        .where(F.col("batch_id").isin(steps[1]))
-        .select(F.col("landed_path").alias("source_file"))
-        .distinct()
-    )
-    incremental._stage_step(spark, lake.raw_lines(), files, 1, paths)
-    merged = merge_fact_by_file(lake.raw_lines(), lake.uploads(), root, runs_per_step=60)
-    assert _same(merged, warehouse_fact(lake.raw_lines(), with_source=True))
-
-
 def test_register_csv_table(spark, scratch):
     folder = os.path.join(scratch, "meta")
     os.makedirs(folder)
