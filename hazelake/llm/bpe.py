@@ -28,7 +28,7 @@ from hazelake.llm.words import slices
 VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Words, chunks and pairs whose tokens a task remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 # Characters at which Python splits a text, though the vocabulary's pattern has them in words.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 

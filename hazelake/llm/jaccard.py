@@ -32,8 +32,8 @@ from hazelake.llm.words import distinct_per_text, mix, shingles, slices, split_w
 
 SHINGLE_WORDS = 5
 # Shingles that a mapper gathers before it sends parts on, and that one search holds.
-FLUSH = 2_000_000
-BLOCK = 2_000_000
+FLUSH = 700_000
+BLOCK = 1_000_000
 
 
 def _size_classes() -> np.ndarray:

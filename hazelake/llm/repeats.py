@@ -23,7 +23,7 @@ from hazelake.llm.tables import stored
 from hazelake.llm.words import cut_words, mix, shingles, slices, split_words
 
 MIN_WORDS = 50
-FLUSH = 2_000_000
+FLUSH = 700_000
 _RUN = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("start", "<i8"), ("count", "<i4")])
 
 

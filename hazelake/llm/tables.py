@@ -9,7 +9,7 @@ from hazelake.session import shared_dir
 
 # Rows that Spark sends to Python at once. Texts differ in length by orders of
 # magnitude, so a batch stays small even where long ones gather.
-BATCH_ROWS = 2000
+BATCH_ROWS = 1000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -11,13 +11,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _PRIME = 0x9E3779B97F4A7C15 | 1
 _SHINGLE = 0xC2B2AE3D27D4EB4F
@@ -186,22 +184,23 @@ def cut_words(docs: DataFrame, text_col: str, cut_col: str, separators: bytes =
     word goes with it.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, cuts):
-            if text is None or spans is None or not len(spans):
-                out.append(text)
-                continue
-            words = split_words(pa.array([text]), separators)
-            raw, kept, at = words.data, [], 0
-            for span in spans:
-                first, count = span.values() if isinstance(span, dict) else span
-                if first >= len(words.start):
-                    break
-                kept.append(raw[at : words.start[first]].tobytes())
-                at = words.start[first + count] if first + count < len(words.start) else len(raw)
-            out.append(b"".join([*kept, raw[at:].tobytes()]).decode())
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn(text_col, F.when(F.size(cut_col) > 0, cut(text_col, cut_col)).otherwise(F.col(text_col)))
+    def cut(text: str | None, spans: list[dict] | None) -> str | None:
+        if not text or not spans:
+            return text
+        words = split_words(pa.array([text]), separators)
+        raw, kept, at = words.data, [], 0
+        for first, count in (span.values() for span in spans):
+            if first >= len(words.start):
+                break
+            kept.append(raw[at : words.start[first]].tobytes())
+            at = words.start[first + count] if first + count < len(words.start) else len(raw)
+        return b"".join([*kept, raw[at:].tobytes()]).decode()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            columns = dict(zip(batch.schema.names, batch.columns))
+            texts = map(cut, columns[text_col].to_pylist(), columns[cut_col].to_pylist())
+            columns[text_col] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return docs.mapInArrow(run, docs.schema)
