@@ -3,13 +3,16 @@
 Files are copied on the executors, never through the driver: the listing
 is a Spark DataFrame of paths and sizes (file contents are not read into
 it), and each task streams its files to the target in chunks. All copies
-that share a target name go to one task in path order, so the last one
-deterministically wins, as a sequential copy would.
+that share a target name go to one task, oldest file first, so the latest one
+wins. A copy gets its final name when it is complete, so a stopped copy leaves
+only a `.part` file, which scans of `*.csv` skip.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +23,13 @@ _CHUNK = 8 << 20
 
 
 def _uri(path: str) -> str:
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        return "file:///" + path[len("file:/") :].lstrip("/")
-    return path if "://" in path else "file://" + path
+    """An escaped URI for a path or location as Spark writes it."""
+    scheme, found, rest = path.partition(":/")
+    if not found or "/" in scheme:
+        scheme, rest = "file", path
+    if scheme == "file":
+        return "file:///" + quote(rest.lstrip("/"))
+    return ("s3" if scheme == "s3a" else scheme) + ":/" + quote(rest, safe="/:@")
 
 
 def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,9 +40,11 @@ def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             src_fs, src = pafs.FileSystem.from_uri(_uri(source))
             dst_fs, dst = pafs.FileSystem.from_uri(_uri(target))
             dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-            with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(dst) as writer:
+            part = f"{dst}.{uuid.uuid4().hex}.part"
+            with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(part) as writer:
                 while chunk := reader.read(_CHUNK):
                     writer.write(chunk)
+            dst_fs.move(part, dst)
         yield pdf[["source_path", "landed_path", "bytes"]]
 
 
@@ -58,16 +67,17 @@ def copy_files(
         spark.read.format("binaryFile")
         .options(pathGlobFilter=glob, recursiveFileLookup=True)
         .load(source_dir)
-        .select(F.col("path").alias("source_path"), F.col("length").alias("bytes"))
+        .select(F.col("path").alias("source_path"), F.col("length").alias("bytes"), "modificationTime")
     )
     target = target_dir.rstrip("/") + "/" + name_prefix
     planned = listing.select(
         "source_path",
         F.concat(F.lit(target), F.substring_index("source_path", "/", -1)).alias("landed_path"),
         "bytes",
+        "modificationTime",
     )
-    ordered = planned.repartition("landed_path").sortWithinPartitions("landed_path", "source_path")
-    return ordered.mapInPandas(_copy_batches, COPY_SCHEMA)
+    ordered = planned.repartition("landed_path").sortWithinPartitions("landed_path", "modificationTime", "source_path")
+    return ordered.drop("modificationTime").mapInPandas(_copy_batches, COPY_SCHEMA)
 
 
 def land(
