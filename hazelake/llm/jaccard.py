@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hazelake.llm.components import components
 from hazelake.llm.tables import stored
@@ -178,22 +179,10 @@ def _post(text: str, size: int, buckets: int):
     return run
 
 
-def _summed(ties: np.ndarray) -> np.ndarray:
-    """Ties (id, hub, level, weight) with the weights of equal ones added up, the weakest first per id and level."""
-    for keys in ((1, 2, 0), (1, 3, 2, 0)):
-        ties = ties[:, np.lexsort([ties[k] for k in keys])]
-        if len(keys) == 3 and ties.shape[1]:
-            first = np.flatnonzero(np.any(np.diff(ties[:3], axis=1, prepend=ties[:3, :1] - 1) != 0, axis=0))
-            weight = np.add.reduceat(ties[3], first)
-            ties = ties[:, first]
-            ties[3] = weight
-    return ties
+def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the texts of equal parts to the smallest id among them. Rows come bucket by bucket; each part gives a text one tie at most."""
 
-
-def _tie(buckets: int):
-    """Tie the texts of equal parts to the smallest id among them; ties are dealt to buckets of texts."""
-
-    def ties(blobs: list[bytes]) -> np.ndarray:
+    def ties(blobs: list[bytes]) -> pa.RecordBatch:
         counts = [len(x) // 12 for x in blobs]
         h = np.concatenate([np.frombuffer(x, np.uint32, n) for x, n in zip(blobs, counts)])
         doc = np.concatenate([np.frombuffer(x, np.int64, n, 4 * n) for x, n in zip(blobs, counts)])
@@ -202,58 +191,20 @@ def _tie(buckets: int):
         first = np.flatnonzero(np.diff(h.astype(np.int64), prepend=-1))
         hub = np.repeat(doc[first], np.diff(np.append(first, len(h))))
         tied = doc != hub
-        return np.stack([doc[tied], hub[tied], (h[tied] & 1).astype(np.int64), np.ones(int(tied.sum()), np.int64)])
-
-    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
-        ties = _summed(np.concatenate(found, axis=1))
-        bucket = ((mix(ties[0].view(np.uint64)) >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, ties = bucket[order], ties[:, order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
-        blobs = [ties[:, a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(bucket)])]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(blobs, pa.binary())], names=["bucket", "ties"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held, size, bucket = [], [], 0, None
-        for batch in batches:
-            for b, posts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if b != bucket and held:
-                    found.append(ties(held))
-                    size += found[-1].shape[1]
-                    held = []
-                    if size >= FLUSH:
-                        yield packed(found)
-                        found, size = [], 0
-                bucket = b
-                held.append(posts.as_py())
-        if held:
-            found.append(ties(held))
-        if found:
-            yield packed(found)
-
-    return run
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the ties of each text; `so_far` is the weight of a tie and all weaker ones. Rows come bucket by bucket."""
-
-    def summed(blobs: list[bytes]) -> pa.RecordBatch:
-        doc, hub, level, weight = _summed(np.concatenate([np.frombuffer(x, np.int64).reshape(4, -1) for x in blobs], axis=1))
-        total = np.cumsum(weight)
-        first = np.flatnonzero((np.diff(doc, prepend=doc[0] - 1) != 0) | (np.diff(level, prepend=-1) != 0))
-        before = np.repeat(total[first] - weight[first], np.diff(np.append(first, len(doc))))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, hub, total - before)], names=["id", "hub", "so_far"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[tied]), pa.array(hub[tied]), pa.array((h[tied] & 1).astype(np.int32))], names=["id", "hub", "level"]
+        )
 
     held, bucket = [], None
     for batch in batches:
-        for b, ties in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for b, posts in zip(batch.column(0).to_pylist(), batch.column(1)):
             if b != bucket and held:
-                yield summed(held)
+                yield ties(held)
                 held = []
             bucket = b
-            held.append(ties.as_py())
+            held.append(posts.as_py())
     if held:
-        yield summed(held)
+        yield ties(held)
 
 
 def _as_sets(text: str, size: int):
@@ -354,11 +305,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ties = (
         posts.repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_tie(buckets), "bucket int, ties binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_add_up, "id long, hub long, so_far long")
+        .mapInArrow(_tie, "id long, hub long, level int")
+        .groupBy("id", "level", "hub")
+        .agg(F.count("*").alias("weight"))
     )
+    # `so_far` is the weight of a tie and of all weaker ones of its text.
+    weakest_first = Window.partitionBy("id", "level").orderBy("weight", "hub").rowsBetween(Window.unboundedPreceding, 0)
+    ties = ties.withColumn("so_far", F.sum("weight").over(weakest_first)).select("id", "hub", "so_far")
     spare = some.groupBy("id").agg(F.min(F.least("spare0", "spare1")).alias("spare"))
     ties = ties.join(spare, "id").where(F.col("so_far") > F.col("spare"))
     families = stored(components(ties, "id", "hub").join(some.groupBy("id").agg(F.max("n").alias("n")), "id"))
