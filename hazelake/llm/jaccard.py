@@ -180,7 +180,10 @@ def _post(text: str, size: int, buckets: int):
 
 
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie the texts of equal parts to the smallest id among them. Rows come bucket by bucket; each part gives a text one tie at most."""
+    """Tie the texts of equal parts to the smallest id among them, at most one tie for each part of a text.
+
+    Rows come bucket by bucket.
+    """
 
     def ties(blobs: list[bytes]) -> pa.RecordBatch:
         counts = [len(x) // 12 for x in blobs]
