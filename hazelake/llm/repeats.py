@@ -36,7 +36,7 @@ def _suffixes(words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     span = min_words - anchor + 1  # anchors that start in one window
     enough = words.counts >= min_words
     if not enough.any():
-        return np.zeros(0, _RUN), np.zeros(0, np.uint32)
+        return np.zeros(0, _RUN), np.zeros(0, np.uint64)
     n = len(words.hash) - min_words + 1
     windows, owner = shingles(words, min_words)
     keep = enough[owner]
@@ -50,7 +50,7 @@ def _suffixes(words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     runs["anchor"], runs["id"] = anchors[place[new]], owner[new]
     runs["start"] = first[new] - words.ptr[owner[new]]
     runs["count"] = np.diff(np.append(new, len(place)))
-    return runs, windows.astype(np.uint32)
+    return runs, windows
 
 
 def _send(text: str, min_words: int, buckets: int):
@@ -100,7 +100,7 @@ def _compare(min_words: int):
 
     def matches(runs: list[bytes], windows: list[bytes]) -> pa.RecordBatch | None:
         runs = np.frombuffer(b"".join(runs), _RUN)
-        windows = np.frombuffer(b"".join(windows), np.uint32)
+        windows = np.frombuffer(b"".join(windows), np.uint64)
         count = runs["count"].astype(np.int64)
         begins = np.cumsum(count) - count
         order = np.argsort(runs["anchor"], kind="stable")
@@ -112,11 +112,13 @@ def _compare(min_words: int):
             return None
         owner = np.repeat(np.arange(len(runs)), count)
         step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        content = mix(runs["anchor"][owner]) ^ windows[begins[owner] + step].astype(np.uint64)
+        anchor, content = runs["anchor"][owner], windows[begins[owner] + step]
         doc, start = runs["id"][owner], runs["start"][owner] + step
-        order = np.lexsort((start, doc, content))
-        content, doc, start = content[order], doc[order], start[order]
-        first = np.flatnonzero(np.concatenate([[True], content[1:] != content[:-1]]))
+        order = np.lexsort((start, doc, content, anchor))
+        anchor, content, doc, start = anchor[order], content[order], doc[order], start[order]
+        new = np.ones(len(content), bool)
+        new[1:] = (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])
+        first = np.flatnonzero(new)
         sizes = np.diff(np.append(first, len(content)))
         origin, at = np.repeat(doc[first], sizes), np.repeat(start[first], sizes)
         later = (origin != doc) | (at != start)

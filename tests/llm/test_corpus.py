@@ -94,6 +94,13 @@ def test_repeated_passages_equal_a_dictionary_of_windows(docs, texts):
     assert repeats.repeated_passages(rest).isEmpty()
 
 
+def test_a_short_passage_in_many_texts_is_no_repeat(spark):
+    own = "array_join(transform(sequence(1, 30), i -> concat(id, '{}', i)), ' ')"
+    shared = " ".join(f"word{i}" for i in range(40))
+    text = F.concat_ws(" ", F.expr(own.format("a")), F.lit(shared), F.expr(own.format("b")))
+    assert repeats.repeated_passages(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))).isEmpty()
+
+
 @pytest.mark.parametrize("per_pass", [200_000, 3])
 def test_benchmark_hits_equal_a_scan(docs, texts, benchmark, monkeypatch, per_pass):
     monkeypatch.setattr(decontaminate, "PHRASES_PER_PASS", per_pass)
