@@ -30,14 +30,16 @@ BOILERPLATE = re.compile(
     r"|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Of these, the ones that name what readers wrote, which may be longer than the article.
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "names", "points", "length", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, names: str = ""):
+        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.parts: list[Node | str] = []
         self.points, self.length, self.linked = 0.0, 0, 0
 
@@ -46,6 +48,8 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.marked: list[Node] = []  # seem to surround the article, but may enclose it
+        self.bodies: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -57,15 +61,12 @@ class _Tree(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}"
         inside = self._within("article", "main")
-        node = Node(
-            tag,
-            self.at,
-            tag in DROPPED
-            or (tag == "header" and not inside)
-            or "hidden" in named
-            or named.get("role") in ROLES
-            or (tag not in ("article", "main") and bool(BOILERPLATE.search(names))),
-        )
+        dropped = (tag in DROPPED and tag != "form") or (tag == "header" and not inside) or "hidden" in named
+        node = Node(tag, self.at, dropped, names)
+        if tag in ("article", "main"):
+            self.bodies.append(node)
+        elif not dropped and (tag == "form" or named.get("role") in ROLES or BOILERPLATE.search(names)):
+            self.marked.append(node)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -131,11 +132,53 @@ def _blocks(top: Node) -> list[tuple[Node, str, int]]:
     return out
 
 
+def _drop_marked(tree: _Tree) -> None:
+    """Drop the marked elements but those that enclose the article.
+
+    These hold the longest article or main element, or most of the paragraphs in
+    it or, without one, in the page. A discussion must hold all of them.
+    """
+    if not tree.marked:
+        return
+    held: dict[int, int] = {}
+    paragraphs = []
+    for owner, text, linked in _blocks(tree.root):
+        if owner.tag == "p" or len(text) > 80:
+            above, size = owner, len(text) - linked
+            paragraphs.append((owner, size))
+            while above:
+                held[id(above)] = held.get(id(above), 0) + size
+                above = above.parent
+    scope, spared = tree.root, set()
+    for tag in ("main", "article"):
+        bodies = [x for x in tree.bodies if x.tag == tag and held.get(id(x)) and not BOILERPLATE.search(x.names)]
+        if bodies:
+            above = scope = max(bodies, key=lambda x: held[id(x)])
+            while above:
+                spared.add(id(above))
+                above = above.parent
+    within: dict[int, int] = {}
+    for owner, size in paragraphs:
+        path = []
+        while owner and owner is not scope:
+            path.append(id(owner))
+            owner = owner.parent
+        if owner:
+            for x in path:
+                within[x] = within.get(x, 0) + size
+    whole = held.get(id(scope), 0)
+    for node in tree.marked:
+        own = within.get(id(node), 0)
+        most = own == whole if DISCUSSION.search(node.names) else 2 * own > whole
+        node.dropped = id(node) not in spared and not (own and most)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_marked(tree)
     blocks = _blocks(tree.root)
     scored: dict[int, Node] = {}
     for owner, text, linked in blocks:

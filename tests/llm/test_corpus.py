@@ -161,6 +161,27 @@ def test_articles():
     assert articles.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+LONG = "A long paragraph, with commas, that tells of many things, one after the other. " * 6
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar"><p>Side</p></div></div>',
+        '<div class="layout with-sidebar"><div class="sidebar"><p>Side</p></div><div>{}</div></div>',
+        '<form id="page"><div class="menu">Menu</div><div>{}</div><input name="q"></form>',
+        '<div><article><div class="notice-board">{}</div></article><div class="comments"><p>Mine</p></div></div>',
+    ],
+)
+def test_marked_elements_that_enclose_the_article_stay(around):
+    assert articles.main_text(around.format(f"<h1>Title</h1><p>{LONG}</p>")) == f"Title\n{LONG.strip()}"
+
+
+def test_long_discussions_are_no_article():
+    page = f"<div><h1>Title</h1><p>Short, but all there is.</p></div><div id='comments'><p>{LONG}</p></div>"  # made up
+    assert articles.main_text(page) == "Title\nShort, but all there is."
+
+
 def test_vectors_equal_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 6)).round(1))]
