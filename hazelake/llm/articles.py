@@ -2,8 +2,9 @@
 
 Each paragraph earns points for its length and commas. It passes them to its
 parent, half of them to the grandparent, a third to the next ancestor and so on;
-links in a container discount what it gathers. The container with most points is
-kept, with siblings that score well or read like its paragraphs.
+links in a container discount what it gathers. From the container with most points
+the article reaches up through the enclosing ones, as long as these add text with
+few links; so short sections and headings stay with the long ones.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BOILERPLATE = re.compile(
 )
 # Of these, the ones that name what readers wrote, which may be longer than the article.
 DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 
@@ -200,15 +202,43 @@ def main_text(html: str | None) -> str:
         weight = {"article": 3, "main": 2}.get(node.tag, 1)
         return weight * node.points * (1 - node.linked / max(node.length, 1))
 
-    best = max(scored.values(), key=merit)
-    kept = {id(best)}
-    for sibling in best.parent.parts if best.parent else []:
-        if isinstance(sibling, Node) and not sibling.dropped and sibling.length:
-            reads = sibling.tag == "p" and sibling.length > 80 and sibling.linked < sibling.length / 4
-            if reads or (sibling.tag == best.tag and merit(sibling) >= merit(best) / 5):
-                kept.add(id(sibling))
+    top = max(scored.values(), key=merit)
+    least = merit(top) / 5
+    above = top
+    while above:  # nothing of an article element is left out
+        top = above if above.tag == "article" else top
+        above = above.parent
+    kept, own = {id(top)}, set()  # elements kept whole, and those whose own text is kept
+    whole = top.tag in ("article", "main")
+    in_main = False
+    above = top.parent
+    while above:
+        in_main = in_main or above.tag == "main"
+        above = above.parent
+    while top.parent:
+        parent, added = top.parent, 0
+        for x in parent.parts:
+            if not isinstance(x, Node) or x is top or x.dropped or not x.length:
+                continue
+            reads = 4 * x.linked < x.length
+            if whole:  # beside a whole article only its headings and further articles belong to it
+                fits = reads and (x.tag in HEADINGS or (x.tag == "article" and not BOILERPLATE.search(x.names)))
+            else:
+                fits = reads or (x.tag == top.tag and merit(x) >= least)
+            if fits:
+                kept.add(id(x))
+                added += x.length
+        rest = parent.length - top.length - added
+        if not whole:
+            own.add(id(parent))
+        if rest > added and not (in_main and not whole):
+            break
+        top = parent
+        whole = whole or top.tag == "main"
 
     def inside(node: Node | None) -> bool:
+        if id(node) in own:
+            return True
         while node and id(node) not in kept:
             node = node.parent
         return node is not None

@@ -177,6 +177,13 @@ def test_marked_elements_that_enclose_the_article_stay(around):
     assert articles.main_text(around.format(f"<h1>Title</h1><p>{LONG}</p>")) == f"Title\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("around", ["<div>{}</div>", "<main><div><div>{}</div></div></main>", "<article><div>{}</div></article>"])
+def test_short_sections_stay_with_long_ones(around):
+    links = "<ul><li><a href=x>Elsewhere</a></li></ul>"
+    page = f"{links}{around.format(f'<h1>Title</h1><section><p>{LONG}</p></section><section><h2>End</h2><p>Short.</p></section>')}"
+    assert articles.main_text(page) == f"Title\n{LONG.strip()}\nEnd\nShort."
+
+
 def test_long_discussions_are_no_article():
     page = f"<div><h1>Title</h1><p>Short, but all there is.</p></div><div id='comments'><p>{LONG}</p></div>"  # made up
     assert articles.main_text(page) == "Title\nShort, but all there is."
