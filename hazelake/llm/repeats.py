@@ -1,12 +1,10 @@
-"""Passages that repeat across or within texts, found by a sparse suffix array.
-
-Only suffixes at content-selected places are kept: in every run of consecutive
-starts of `ANCHOR` words, the one with the smallest hash. Equal passages select
-the same places, and any passage of `min_words` words holds at least one whole
-anchor. Suffixes are dealt out by the hash of their anchor and sorted, so equal
-ones are neighbours; matches are then extended to the left and right over every
-window of `min_words` words that holds the anchor. The sort compares hashes of
-the words instead of the words, as only equality counts.
+"""Passages that repeat across or within texts, found by hashes of their windows.
+
+Every window of `min_words` words has an anchor: of all runs of half as many words
+in it, the one with the smallest hash. Equal windows have equal anchors, and
+neighbouring windows mostly share one, so windows are dealt out in runs by the hash
+of their anchor. Windows repeat if their anchors' and their own 64-bit hashes are
+equal; repeated windows that touch or overlap make up a passage.
 """
 
 from __future__ import annotations
@@ -92,7 +90,7 @@ def _send(text: str, min_words: int, buckets: int):
 
 
 def _compare(min_words: int):
-    """Sort the suffixes of each bucket, compare neighbours, extend matches.
+    """Find equal windows among the runs of each bucket.
 
     Gives word ranges of each text that also stand at an earlier place (by id,
     then position), with the id of the first text that has them.
@@ -105,7 +103,7 @@ def _compare(min_words: int):
         begins = np.cumsum(count) - count
         order = np.argsort(runs["anchor"], kind="stable")
         same = np.diff(runs["anchor"][order]) == 0
-        met = np.zeros(len(runs), bool)  # suffixes with an equal neighbour
+        met = np.zeros(len(runs), bool)  # runs whose anchor another one has
         met[order[1:][same]] = met[order[:-1][same]] = True
         runs, count, begins = runs[met], count[met], begins[met]
         if not len(runs):
