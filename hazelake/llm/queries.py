@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm import articles, bpe, decontaminate, jaccard, language, perplexity, quality, repeats, urls, vectors
+from hazelake.llm import (
+    articles,
+    bpe,
+    centroids,
+    decontaminate,
+    jaccard,
+    language,
+    perplexity,
+    quality,
+    repeats,
+    urls,
+    vectors,
+)
 from hazelake.llm.tables import fold, read_table
 
 
@@ -76,3 +88,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return perplexity.scores(read_table(spark, folder, "documents"), ~held_out).select(
         "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of forty, its distance to the centroid and the clusters' inertia."""
+    clusters = centroids.cluster(read_table(spark, folder, "embeddings"))
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
