@@ -10,6 +10,7 @@ from hazelake.llm import (
     bpe,
     centroids,
     decontaminate,
+    fluency,
     jaccard,
     language,
     perplexity,
@@ -94,3 +95,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's cluster of forty, its distance to the centroid and the clusters' inertia."""
     clusters = centroids.cluster(read_table(spark, folder, "embeddings"))
     return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's repetitions and perplexity, and whether the quality rules keep it."""
+    return fluency.judge(read_table(spark, folder, "documents"))

@@ -43,25 +43,26 @@ def _powers(n: int, base: int = _PRIME) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(folded: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_SHINGLE)) | np.uint64(1)
-    codes[0x41:0x5B] = codes[0x61:0x7B]  # A-Z count as a-z
+    if folded:
+        codes[0x41:0x5B] = codes[0x61:0x7B]
     return codes
 
 
-_CODES = _byte_codes()
+FOLDED, EXACT = _byte_codes(True), _byte_codes(False)
 _POWERS = _powers(1 << 10)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash of each span of bytes; spans must not be empty. A-Z equal a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray = FOLDED) -> np.ndarray:
+    """Hash of each span of bytes; spans must not be empty. A-Z equal a-z unless `codes` is `EXACT`."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     longest = int(lengths.max())
     powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(first[-1] + lengths[-1])) - np.repeat(first, lengths)
-    values = _CODES[data[place + np.repeat(starts, lengths)]]
+    values = codes[data[place + np.repeat(starts, lengths)]]
     values *= powers[place]
     return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
@@ -108,7 +109,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array, separators: bytes = ASCII_SPACE) -> Words:
+def split_words(column: pa.Array, separators: bytes = ASCII_SPACE, codes: np.ndarray = FOLDED) -> Words:
     """Split every text at runs of the separator bytes and hash its words."""
     data, offsets = text_bytes(column)
     inside = np.ones(256, bool)
@@ -121,7 +122,7 @@ def split_words(column: pa.Array, separators: bytes = ASCII_SPACE) -> Words:
     after[edges - 1] = False
     start = np.flatnonzero(inside & ~before)
     length = np.flatnonzero(inside & ~after) + 1 - start
-    return Words(data, span_hashes(data, start, length), start, length, np.searchsorted(start, offsets))
+    return Words(data, span_hashes(data, start, length, codes), start, length, np.searchsorted(start, offsets))
 
 
 def slices(batches, text: str) -> Iterator[pa.RecordBatch]:
