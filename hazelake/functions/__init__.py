@@ -12,7 +12,6 @@ from hazelake.functions.columns import (
     parse_timestamp,
     reading_value,
     round_half_away,
-    settle,
     station_code,
     year_of,
 )
@@ -29,7 +28,6 @@ __all__ = [
     "parse_timestamp",
     "reading_value",
     "round_half_away",
-    "settle",
     "station_code",
     "year_of",
 ]

@@ -10,12 +10,14 @@ from hazelake.plans.landing import landing_manifest
 from hazelake.plans.models import staged_readings
 from hazelake.plans.quality import quality_report
 from hazelake.sources import Lake, register_external
+from hazelake.sources.landing import land_logged
 from hazelake.sources.tables import RAW_TABLE, STATIONS_TABLE
 
 FACT = "aqi_fact"
 STATIONS_INFO = "stations_info"
 ENRICHED = "aqi_enriched"
 MANIFEST = "landing_manifest"
+LANDING_LOG = "landing_log"
 QUALITY = "quality_report"
 STAGED_LINES = "staged_lines"
 _SIGNATURE = "_warehouse_signature"
@@ -164,10 +166,18 @@ def stored_stations(lake: Lake) -> DataFrame:
     return lake.spark.read.parquet(lake.table_path(STATIONS_INFO))
 
 
+def land_uploads(lake: Lake, source_root: str = "") -> DataFrame:
+    """Copy the uploaded files that exist to the lake's `aqi_data` folder and record what
+    became of each in the landing log; returns the stored manifest."""
+    manifest = write_table(landing_manifest(lake.uploads()), lake.table_path(MANIFEST))
+    write_table(land_logged(manifest, lake.root, source_root), lake.table_path(LANDING_LOG))
+    return manifest
+
+
 def refresh_warehouse(lake: Lake) -> DataFrame:
     """Land files, rebuild every table and store the checks; returns the
     stored enriched table. Check failures are reported, not raised."""
-    write_table(landing_manifest(lake.uploads()), lake.table_path(MANIFEST))
+    land_uploads(lake)
     build_warehouse(lake)
     checks = quality_report(
         stations_ext(lake), stored_fact(lake), stored_stations(lake), stored_enriched(lake)

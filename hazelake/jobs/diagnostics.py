@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazelake.jobs._warehouse import MANIFEST, staged_lines, write_table
+from hazelake.jobs._warehouse import land_uploads, staged_lines
 from hazelake.plans import catalog
 from hazelake.plans.incremental import merge_fact_by_file, resume_landing
 from hazelake.plans import landing as landing_plan
@@ -48,10 +48,13 @@ def idle_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.idle_stations(lake.stations(), staged_lines(lake))
 
 
-def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing manifest from the upload log, written as a table."""
-    lake = Lake(spark, data_dir)
-    return write_table(landing_plan.landing_manifest(lake.uploads()), lake.table_path(MANIFEST))
+def land_files(spark: SparkSession, data_dir: str, source_root: str = "") -> DataFrame:
+    """Copy uploaded files to the lake; returns which upload made each landed file.
+
+    `source_root` is put before the paths of the upload log. Logged files that don't
+    exist are listed as missing in the table `landing_log` and don't stop the job.
+    """
+    return land_uploads(Lake(spark, data_dir), source_root)
 
 
 def upload_failures(spark: SparkSession, data_dir: str) -> DataFrame:

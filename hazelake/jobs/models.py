@@ -10,7 +10,7 @@ from hazelake.plans import reports as report_plan
 from hazelake.plans import warehouse as warehouse_plan
 from hazelake.plans.quality import quality_report as _quality_report
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, RAW_COLUMNS
-from hazelake.sources import Lake
+from hazelake.sources import Lake, register_csv_table
 
 
 def raw_readings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,18 @@ def warehouse_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.stored_fact(lake)
 
 
-def warehouse_stations_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register `stations_ext`, write `stations_info` and read it back."""
+def warehouse_stations_build(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Register `stations_ext`, write `stations_info` and read it back.
+
+    With `csv_dir`, both come from the metadata files there; a malformed line
+    fails the job and leaves the stored stations as they were.
+    """
     lake = Lake(spark, data_dir)
-    stored.build_stations_table(lake)
+    if csv_dir is None:
+        stored.build_stations_table(lake)
+    else:
+        register_csv_table(spark, "stations_ext", csv_dir, strict=True)
+        warehouse_plan.load_stations(spark, csv_dir, lake.table_path(stored.STATIONS_INFO))
     return stored.stored_stations(lake)
 
 

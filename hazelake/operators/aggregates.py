@@ -20,17 +20,47 @@ from hazelake.operators.joins import join_stations
 from hazelake.pollutants import POLLUTANTS, Pollutant
 
 
+# Readings are added up as whole millionths, which no order of rows can change.
+# What a reading has beyond six decimals, and readings of a million or more, are
+# added up as floating-point numbers beside them.
+MILLION = 1_000_000
+
+
+def _millionths(value: Column) -> Column:
+    fits = F.abs(value) < MILLION
+    return F.when(fits, F.rint(value * MILLION).cast("bigint")).when(value.isNotNull(), F.lit(0).cast("bigint"))
+
+
+def exact_sums(value: Column, name: str) -> list[Column]:
+    """Aggregates that `exact_mean` needs: n_`name`, m_`name` (millionths) and r_`name` (the rest).
+    NULLs are skipped; NaN counts and poisons the rest."""
+    millionths = _millionths(value)
+    return [
+        F.count(value).alias(f"n_{name}"),
+        F.sum(millionths).alias(f"m_{name}"),
+        F.sum(value - millionths / MILLION).alias(f"r_{name}"),
+    ]
+
+
+def exact_mean(n: Column, millionths: Column, rest: Column) -> Column:
+    """The mean behind summed `exact_sums`, NULL when there is nothing to average.
+
+    Whole part and remainder are divided apart, so a mean that is a whole number
+    or a half-hundredth comes out as just that, whatever the number of readings.
+    """
+    whole = F.when(n > 0, n * MILLION)
+    return F.call_function("div", millionths, whole) + (millionths % whole).cast("double") / whole + rest / n
+
+
 def reading_sums(
     staged: DataFrame,
     keys: Sequence[Column],
     pollutants: Sequence[Pollutant] = POLLUTANTS,
 ) -> DataFrame:
-    """Per `keys`: lines, and per pollutant the count and sum of its
-    non-NULL readings (NaN counts and poisons the sum)."""
+    """Per `keys`: lines, and per pollutant the `exact_sums` of its readings."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for p in pollutants:
-        aggs.append(F.count(p.column).alias(f"n_{p.column}"))
-        aggs.append(F.sum(p.column).alias(f"s_{p.column}"))
+        aggs += exact_sums(F.col(p.column), p.column)
     return staged.groupBy(*keys).agg(*aggs)
 
 
@@ -49,12 +79,13 @@ def unpivot_partials(
     pollutants: Sequence[Pollutant] = POLLUTANTS,
 ) -> DataFrame:
     """Wide partials to one row per key and pollutant:
-    keys, parameter, n_rows, n_values, sum_value."""
+    keys, parameter, n_rows, n_values, millionths, rest."""
     entries = [
         F.struct(
             F.lit(p.label).alias("parameter"),
             F.col(f"n_{p.column}").alias("n_values"),
-            F.col(f"s_{p.column}").alias("sum_value"),
+            F.col(f"m_{p.column}").alias("millionths"),
+            F.col(f"r_{p.column}").alias("rest"),
         )
         for p in pollutants
     ]
@@ -65,11 +96,6 @@ def unpivot_partials(
     )
 
 
-def mean_of(sum_col: Column, n_col: Column) -> Column:
-    """sum / n, NULL when there is nothing to average."""
-    return F.when(n_col > 0, sum_col / n_col)
-
-
 def city_means(
     long_partials: DataFrame,
     stations: DataFrame,
@@ -89,7 +115,8 @@ def city_means(
     joined = join_stations(long_partials, stations, columns=("city",))
     grouped = joined.groupBy("city", *period, "parameter").agg(
         F.sum("n_values").alias("n_values"),
-        F.sum("sum_value").alias("sum_value"),
+        F.sum(F.col("millionths").cast("decimal(28,0)")).alias("millionths"),
+        F.sum("rest").alias("rest"),
         F.sum("n_rows").alias("n_rows"),
     )
     if not keep_empty:
@@ -98,7 +125,7 @@ def city_means(
         "city",
         *period,
         "parameter",
-        mean_of(F.col("sum_value"), F.col("n_values")).alias("avg_value"),
+        exact_mean(F.col("n_values"), F.col("millionths"), F.col("rest")).alias("avg_value"),
         "n_values",
         "n_rows",
     )

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.functions import aqi_band, band_level, round_half_away, settle, year_of
-from hazelake.operators.aggregates import exact_hundredths_mean_half_even
+from hazelake.functions import aqi_band, band_level, round_half_away, year_of
+from hazelake.operators.aggregates import exact_hundredths_mean_half_even, exact_mean, exact_sums
 from hazelake.plans.warehouse import WAREHOUSE_ENRICHED_SQL
 from hazelake.pollutants import FIRST_YEAR, LAST_YEAR, LABELS, METRO_CITIES
 
@@ -44,15 +44,14 @@ def dashboard_base(
     rows = enriched.where(
         F.col("city").isin(list(cities)) & year_of("datetime").between(first_year, last_year)
     )
-    means = rows.groupBy("city", year_of("datetime").alias("year"), "parameter").agg(
-        F.avg("value").alias("m")
-    )
+    sums = rows.groupBy("city", year_of("datetime").alias("year"), "parameter").agg(*exact_sums(F.col("value"), "value"))
+    means = sums.withColumn("m", exact_mean(F.col("n_value"), F.col("m_value"), F.col("r_value")))
     return means.select(
         "city",
         "year",
         "parameter",
         round_half_away("m").alias("avg_value"),
-        aqi_band(settle("m"), null_label).alias("aqi_category"),
+        aqi_band("m", null_label).alias("aqi_category"),
     ).orderBy("city", "year")
 
 

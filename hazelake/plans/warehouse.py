@@ -17,6 +17,7 @@ from hazelake.functions import year_of
 from hazelake.operators import join_stations, unpivot_readings
 from hazelake.plans.models import STAGED_READINGS_SQL, staged_readings
 from hazelake.pollutants import POLLUTANTS
+from hazelake.sources.files import scan_stations_csv
 
 PARTITION_COLUMN = "month"
 # Sort inside each month: pollutant first (clustering), then station and time.
@@ -138,6 +139,18 @@ def build_stations(stations: DataFrame, path: str) -> None:
     stations.write.mode("overwrite").parquet(path)
 
 
+def load_stations(spark: SparkSession, csv_dir: str, path: str) -> None:
+    """Write the stored station table from metadata files, read strictly.
+
+    All lines are read into a copy beside the table first: one malformed line
+    fails the load and leaves the stored stations as they were.
+    """
+    files = scan_stations_csv(spark, csv_dir)
+    places = {c: F.col(c).cast("double") for c in ("latitude", "longitude") if c in files.columns}
+    build_stations(files.withColumns(places), f"{path}_loading")
+    build_stations(spark.read.parquet(f"{path}_loading"), path)
+
+
 def build_enriched(spark: SparkSession, fact_path: str, stations: DataFrame, path: str) -> None:
     """Write the stored enriched table (`aqi_enriched`) with the fact's layout.
 

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ILLEGAL = re.compile(r"[^A-Za-z0-9_]")
 
 
+def file_path() -> Column:
+    """Path of the file that a row was read from. Spark escapes it, but for `+`."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def sanitize_header(names: list[str]) -> list[str]:
     """Column names from a header: each illegal character becomes `_`.
 
@@ -62,7 +67,7 @@ def scan_raw_csv(
     names = sanitize_header(df.columns)
     renamed = df.toDF(*names)
     return renamed.select(
-        F.url_decode(F.col("_metadata.file_path")).alias("source_file"),
+        file_path().alias("source_file"),
         *[F.col(n) for n in names],
     )
 
@@ -91,21 +96,41 @@ def register_external(df: DataFrame, name: str) -> DataFrame:
 
 
 def register_csv_table(
-    spark: SparkSession, name: str, path: str, *, strict: bool = False, glob: str = "*.csv"
+    spark: SparkSession,
+    name: str,
+    path: str,
+    *,
+    strict: bool = False,
+    glob: str = "*.csv",
+    permanent: bool = False,
 ) -> DataFrame:
     """Register (or replace) `name` as a table over the CSV files under
     `path`, without copying them, and return it read by name.
 
-    Lenient by default, as export files are; `strict` fails on a malformed
-    line, as metadata files should. The file path of each line is not
-    visible through such a table; use `scan_raw_csv` where it is needed.
+    Columns have the sanitised names of the header. Lenient by default, as export
+    files are; `strict` fails on a malformed line, as metadata files should. A
+    `permanent` table stands in the session's catalog, where later sessions find it;
+    dropping it leaves the files alone. The file path of each line is not visible
+    through such a table; use `scan_raw_csv` where it is needed.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    quoted = path.replace("'", "\\'")
-    spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-    spark.sql(
-        f"CREATE TEMPORARY VIEW `{name}` USING csv OPTIONS (path '{quoted}', header 'true', "
-        f"escape '\"', mode '{mode}', multiLine '{str(not strict).lower()}', "
-        f"pathGlobFilter '{glob}', recursiveFileLookup 'true')"
-    )
+    options = {
+        "header": "true",
+        "escape": '"',
+        "mode": "FAILFAST" if strict else "PERMISSIVE",
+        "multiLine": str(not strict).lower(),
+        "columnPruning": str(not strict).lower(),
+        "pathGlobFilter": glob,
+        "recursiveFileLookup": "true",
+    }
+    names = sanitize_header(spark.read.options(**options).csv(path).columns)
+    columns = ", ".join(f"`{column}` STRING" for column in names)
+    if not permanent:
+        options["path"] = path
+    listed = ", ".join("{} '{}'".format(key, value.replace("'", "\\'")) for key, value in options.items())
+    if permanent:
+        quoted = path.replace("'", "\\'")
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.sql(f"CREATE TABLE `{name}` ({columns}) USING csv OPTIONS ({listed}) LOCATION '{quoted}'")
+    else:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({columns}) USING csv OPTIONS ({listed})")
     return spark.table(name)

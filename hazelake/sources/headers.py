@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazelake.sources.files import file_path
+
 # Sanitised header of an export file, in order.
 EXPECTED_HEADER: tuple[str, ...] = (
     "From_Date",
@@ -37,7 +39,7 @@ def first_lines(spark: SparkSession, path: str, *, glob: str = "*.csv") -> DataF
         spark.read.options(pathGlobFilter=glob, recursiveFileLookup=True)
         .text(path)
         .select(
-            F.url_decode(F.col("_metadata.file_path")).alias("source_file"),
+            file_path().alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value").alias("line"),

@@ -15,10 +15,12 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPY_SCHEMA = "source_path string, landed_path string, bytes long"
+LOG_SCHEMA = "landed_path string, source_path string, upload_id long, status string, bytes long"
 _CHUNK = 8 << 20
 
 
@@ -32,22 +34,60 @@ def _uri(path: str) -> str:
     return ("s3" if scheme == "s3a" else scheme) + ":/" + quote(rest, safe="/:@")
 
 
-def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
+def _copy(source: str, target: str) -> None:
+    src_fs, src = pafs.FileSystem.from_uri(_uri(source))
+    dst_fs, dst = pafs.FileSystem.from_uri(_uri(target))
+    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    part = f"{dst}.{uuid.uuid4().hex}.part"
+    with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(part) as writer:
+        while chunk := reader.read(_CHUNK):
+            writer.write(chunk)
+    dst_fs.move(part, dst)
+
 
+def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for source, target in zip(pdf["source_path"], pdf["landed_path"]):
-            src_fs, src = pafs.FileSystem.from_uri(_uri(source))
-            dst_fs, dst = pafs.FileSystem.from_uri(_uri(target))
-            dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-            part = f"{dst}.{uuid.uuid4().hex}.part"
-            with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(part) as writer:
-                while chunk := reader.read(_CHUNK):
-                    writer.write(chunk)
-            dst_fs.move(part, dst)
+            _copy(source, target)
         yield pdf[["source_path", "landed_path", "bytes"]]
 
 
+def _found(path: str) -> pafs.FileInfo:
+    files, name = pafs.FileSystem.from_uri(_uri(path))
+    return files.get_file_info(name)
+
+
+def land_logged(manifest: DataFrame, lake_dir: str, source_root: str = "") -> DataFrame:
+    """Copy the file behind every row of a landing manifest to its place in the lake.
+
+    The upload log names files by the path they were sent from, below `source_root`,
+    which all executors must reach. Returns landed_path, source_path, upload_id,
+    status and bytes: `copied`, `current` (the lake already has this copy, judged by
+    size and time) or `missing` (the log names a file that isn't there; what the lake
+    has stays). The copies run when the result is computed, and can be repeated.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            states = []
+            for source, target in zip(pdf["source_path"], pdf["landed_path"]):
+                source, target = source_root.rstrip("/") + source, f"{lake_dir.rstrip('/')}/{target}"
+                file = _found(source)
+                if not file.is_file:
+                    states.append(("missing", None))
+                    continue
+                held = _found(target)
+                current = held.is_file and held.size == file.size and held.mtime_ns >= file.mtime_ns
+                if not current:
+                    _copy(source, target)
+                states.append(("current" if current else "copied", file.size))
+            log = pdf.assign(status=[s for s, _ in states], bytes=pd.array([b for _, b in states], "Int64"))
+            yield log
+
+    named = manifest.select("landed_path", "source_path", "upload_id")
+    return named.repartition("landed_path").mapInPandas(run, LOG_SCHEMA)
+
+
 def copy_files(
     spark: SparkSession,
     source_dir: str,

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazelake.functions import is_csv_path, year_of
 from hazelake.operators import unpivot_partials
-from hazelake.operators.aggregates import reading_sums
+from hazelake.operators.aggregates import exact_mean, reading_sums
 from hazelake.plans.landing import counted_attempts, manifest_from_partials
 from hazelake.plans.models import fact_readings, long_readings, staged_readings
 from hazelake.plans.quality import not_null_totals, station_match_counts, totals_to_checks
@@ -129,9 +129,8 @@ def start_yearly_means(
 
     def publish(batch: DataFrame, _epoch: int) -> None:
         long = unpivot_partials(batch, ["year", "city"]).where(F.col("n_values") > 0)
-        long.select(
-            "year", "city", "parameter", (F.col("sum_value") / F.col("n_values")).alias("avg_value")
-        ).write.mode("overwrite").parquet(table_path)
+        mean = exact_mean(F.col("n_values"), F.col("millionths"), F.col("rest"))
+        long.select("year", "city", "parameter", mean.alias("avg_value")).write.mode("overwrite").parquet(table_path)
 
     writer = (
         sums.writeStream.outputMode("complete")

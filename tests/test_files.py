@@ -70,8 +70,8 @@ def test_lenient_csv_table_and_client_fetch(spark, scratch):
     table = register_csv_table(spark, "aqi_ext_test", folder)
     assert table.count() == 2
     assert is_empty(table.where("1 = 0")) and not is_empty(table)
-    frame = fetch_result(table.select("From Date").orderBy("From Date"))
-    assert list(frame["From Date"]) == ["2019-01-01 00:00:00", "2019-01-01 01:00:00"]
+    frame = fetch_result(table.select("From_Date").orderBy("From_Date"))
+    assert list(frame["From_Date"]) == ["2019-01-01 00:00:00", "2019-01-01 01:00:00"]
 
 
 def test_delivered_headers(spark):

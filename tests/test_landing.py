@@ -3,6 +3,11 @@
 import os
 from pathlib import Path
 
+import pytest
+
+from hazelake.jobs.diagnostics import land_files
+from hazelake.jobs.models import warehouse_stations_build
+from hazelake.sources import Lake, register_csv_table, scan_raw_csv
 from hazelake.sources.landing import _uri, land
 
 
@@ -27,3 +32,57 @@ def test_locations():
     assert _uri("/a b/c.csv") == "file:///a%20b/c.csv"
     assert _uri("file:/a/c.csv") == _uri("file:///a/c.csv") == "file:///a/c.csv"
     assert _uri("s3a://lake/x y.csv") == "s3://lake/x%20y.csv"
+
+
+def test_job_lands_the_files_that_exist(spark, scratch):
+    # Made-up upload log: two uploads of one name, one file that is gone, one failed attempt.
+    log = [
+        (1, 1, "/old/1+2-DL1.csv", "success", "2020-01-01 00:00:00"),
+        (2, 2, "/new/1+2-DL1.csv", "success", "2020-01-02 00:00:00"),
+        (3, 2, "/new/3-DL3.csv", "success", "2020-01-02 00:00:00"),
+        (4, 2, "/new/4-DL4.csv", "failed", "2020-01-02 00:00:00"),
+    ]
+    uploads = spark.createDataFrame(log, "upload_id long, batch_id long, source_path string, status string, at string")
+    uploads = uploads.selectExpr("*", "'' as target_path", "to_timestamp(at) as uploaded_at").drop("at")
+    uploads.write.parquet(f"{scratch}/data/aq_uploads.parquet")
+    for folder, text in [("old", "h\nold\n"), ("new", "h\nnew\n")]:
+        Path(scratch, "sent", folder).mkdir(parents=True)
+        Path(scratch, "sent", folder, "1+2-DL1.csv").write_text(text)
+    Path(scratch, "sent/new/4-DL4.csv").write_text("h\n")
+    manifest = land_files(spark, f"{scratch}/data", f"{scratch}/sent")
+    assert {r["landed_path"]: (r["upload_id"], r["n_uploads"]) for r in manifest.collect()} == {
+        "aqi_data/1+2-DL1.csv": (2, 2),
+        "aqi_data/3-DL3.csv": (3, 1),
+    }
+    lake = Lake(spark, f"{scratch}/data")
+    statuses = lambda: {r["landed_path"]: r["status"] for r in spark.read.parquet(lake.table_path("landing_log")).collect()}
+    assert statuses() == {"aqi_data/1+2-DL1.csv": "copied", "aqi_data/3-DL3.csv": "missing"}
+    landed = scan_raw_csv(spark, lake.table_path("aqi_data")).collect()
+    assert [(Path(r["source_file"]).name, r["h"]) for r in landed] == [("1+2-DL1.csv", "new")]
+    land_files(spark, f"{scratch}/data", f"{scratch}/sent")
+    assert statuses()["aqi_data/1+2-DL1.csv"] == "current"
+
+
+def test_malformed_station_files_leave_the_stored_stations(spark, scratch):
+    metadata = Path(scratch, "metadata")
+    metadata.mkdir()
+    header = "file_name,city,state,agency,station name,latitude,longitude\n"
+    (metadata / "a.csv").write_text(header + "DL1,Delhi,DL,X,Site,28.5,77.1\n")
+    stored = lambda: [tuple(r) for r in warehouse_stations_build(spark, scratch, str(metadata)).collect()]
+    assert stored() == [("DL1", "Delhi", "DL", "X", "Site", 28.5, 77.1)]
+    assert "station_name" in spark.table("stations_ext").columns
+    (metadata / "b.csv").write_text(header + "DL2,Delhi\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        stored()
+    kept = spark.read.parquet(Lake(spark, scratch).table_path("stations_info"))
+    assert [r["file_name"] for r in kept.collect()] == ["DL1"]
+
+
+def test_permanent_tables_outlive_their_session(spark, scratch):
+    Path(scratch, "files").mkdir()
+    Path(scratch, "files/1.csv").write_text("From Date,CO (mg/m3)\n2020-01-01 00:00:00,1\n")
+    register_csv_table(spark, "landed_exports", f"{scratch}/files", permanent=True)
+    other = spark.newSession()
+    assert other.table("landed_exports").select("CO__mg_m3_").first()[0] == "1"
+    other.sql("DROP TABLE landed_exports")
+    assert Path(scratch, "files/1.csv").exists()
