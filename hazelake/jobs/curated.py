@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.jobs._warehouse import staged_lines, write_table
 from hazelake.jobs.reports import report_yearly
+from hazelake.plans import air_quality_index
 from hazelake.plans import curated as plan
 from hazelake.plans.warehouse import read_partitioned, with_month, write_partitioned
 from hazelake.sources import Lake
@@ -33,6 +34,12 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.pollution_episodes(plan.curated_readings(staged_lines(lake), lake.stations()))
 
 
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air-quality index of every city and day, and the pollutant that sets it."""
+    lake = Lake(spark, data_dir)
+    return air_quality_index.daily_air_quality_index(plan.curated_readings(staged_lines(lake), lake.stations()))
+
+
 def city_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each pollutant rises or falls in each city, per year."""
     return plan.city_trend_slopes(report_yearly(spark, data_dir))

@@ -49,7 +49,7 @@ def exact_mean(n: Column, millionths: Column, rest: Column) -> Column:
     or a half-hundredth comes out as just that, whatever the number of readings.
     """
     whole = F.when(n > 0, n * MILLION)
-    return F.call_function("div", millionths, whole) + (millionths % whole).cast("double") / whole + rest / n
+    return F.call_function("div", millionths, whole) + (millionths % whole).cast("double") / whole + rest / F.when(n > 0, n)
 
 
 def reading_sums(

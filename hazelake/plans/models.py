@@ -9,6 +9,8 @@ All of them are lazy: publishing costs nothing until a report runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,16 @@ DIM_VIEW = "dim_stations"
 ENRICHED_VIEW = "aqi_enriched_model"
 
 
-def staged_readings(raw: DataFrame, *, keep_source: bool = False) -> DataFrame:
+def staged_readings(raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
     """Typed readings, one row per export line.
 
     station_code comes from the file name, datetime is the UTC `From_Date`
     (unparsable text fails the job), and each pollutant becomes a double:
-    numbers and NaN convert, anything else gives NULL. With `keep_source`
-    the file path is kept as `source_file`.
+    numbers and NaN convert, anything else gives NULL. Columns named in `keep`
+    are passed on, such as `source_file`.
     """
-    source = [F.col("source_file")] if keep_source else []
     return raw.select(
-        *source,
+        *keep,
         station_code("source_file").alias("station_code"),
         parse_timestamp("From_Date").alias("datetime"),
         *[reading_value(p.raw_column).alias(p.column) for p in POLLUTANTS],

@@ -47,7 +47,7 @@ ENRICHED_SCHEMA = T.StructType(
 def warehouse_fact(raw: DataFrame, *, with_source: bool = False) -> DataFrame:
     """Six rows per raw line with units, NULL readings kept; with
     `with_source`, each row also carries the path of its file."""
-    staged = staged_readings(raw, keep_source=with_source)
+    staged = staged_readings(raw, keep=["source_file"] if with_source else [])
     ids = ["source_file"] if with_source else []
     return unpivot_readings(staged, [*ids, "station_code", "datetime"], with_unit=True)
 
