@@ -25,24 +25,34 @@ DROPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea input iframe object svg canvas dialog menu".split()
 )
 # Words in class or id names that mark what surrounds an article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu"
+_MARKS = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu"
     r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|signup|social"
-    r"|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|sponsor(?:ed)?|subscribe|toolbar|widget)"
 )
+BOILERPLATE = re.compile(rf"(?:^|[\s_-]){_MARKS}(?:$|[\s_-])", re.IGNORECASE)
+# Names of such words alone, or with words for parts of a page. Other names, such as
+# `social-impact`, may as well come from the heading of a section.
+_PARTS = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|header|icons?|inner|items?|left|links?|lists?|media|page|panel|posts?"
+    r"|right|section|site|slot|stories|title|top|unit|wrap|wrapper|\w*\d\w*)"
+)
+PLAINLY = re.compile(rf"(?:{_PARTS}[_-]+)*{_MARKS}(?:[_-]+(?:{_MARKS}|{_PARTS}))*", re.IGNORECASE)
 # Of these, the ones that name what readers wrote, which may be longer than the article.
 DISCUSSION = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Text itself rather than a container of it: no name marks these.
+TEXTUAL = HEADINGS | INLINE | frozenset("p pre blockquote li dt dd td th figure figcaption".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "names", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "names", "doubtful", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, names: str = ""):
         self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.parts: list[Node | str] = []
+        self.doubtful = False  # marked by a name that a section of the article may have too
         self.points, self.length, self.linked = 0.0, 0, 0
 
 
@@ -52,6 +62,16 @@ class _Tree(HTMLParser):
         self.root = self.at = Node("html", None, False)
         self.marked: list[Node] = []  # seem to surround the article, but may enclose it
         self.bodies: list[Node] = []
+        self.ended = False
+
+    def close(self) -> None:
+        self.ended = True
+        super().close()
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """An unclosed comment runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ended else end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -67,7 +87,12 @@ class _Tree(HTMLParser):
         node = Node(tag, self.at, dropped, names)
         if tag in ("article", "main"):
             self.bodies.append(node)
-        elif not dropped and (tag == "form" or named.get("role") in ROLES or BOILERPLATE.search(names)):
+        elif not dropped and (tag == "form" or named.get("role") in ROLES):
+            self.marked.append(node)
+        elif not dropped and tag not in TEXTUAL and BOILERPLATE.search(names):
+            # Within an article, ids are often made from headings; classes are not.
+            plain = (named.get("class") if inside else names) or ""
+            node.doubtful = not any(map(PLAINLY.fullmatch, plain.split()))
             self.marked.append(node)
         self.at.parts.append(node)
         if tag not in VOID:
@@ -138,13 +163,28 @@ def _drop_marked(tree: _Tree) -> None:
     """Drop the marked elements but those that enclose the article.
 
     These hold the longest article or main element, or most of the paragraphs in
-    it or, without one, in the page. A discussion must hold all of them.
+    it or, without one, in the page. A discussion must hold all of them. Where the
+    mark is doubtful, the element goes only if a third of its text is links, if it has
+    a form, or if it is a discussion that ends the article.
     """
     if not tree.marked:
         return
     held: dict[int, int] = {}
-    paragraphs = []
+    text_of: dict[int, list[int]] = {}
+    forms = set()
+    for node in tree.marked:
+        above = node if node.tag == "form" else None
+        while above:
+            forms.add(id(above))
+            above = above.parent
+    paragraphs, last = [], None
     for owner, text, linked in _blocks(tree.root):
+        above = last = owner
+        while above:
+            sums = text_of.setdefault(id(above), [0, 0])
+            sums[0] += len(text)
+            sums[1] += linked
+            above = above.parent
         if owner.tag == "p" or len(text) > 80:
             above, size = owner, len(text) - linked
             paragraphs.append((owner, size))
@@ -169,7 +209,18 @@ def _drop_marked(tree: _Tree) -> None:
             for x in path:
                 within[x] = within.get(x, 0) + size
     whole = held.get(id(scope), 0)
+    ending = set()  # elements that hold the last text of the article, or of the page
+    for owner, _, _ in _blocks(scope):
+        last = owner
+    while last:
+        ending.add(id(last))
+        last = last.parent
     for node in tree.marked:
+        if node.doubtful:
+            length, links = text_of.get(id(node), (0, 0))
+            ends = DISCUSSION.search(node.names) and id(node) in ending
+            if not (3 * links > length or id(node) in forms or ends):
+                continue
         own = within.get(id(node), 0)
         most = own == whole if DISCUSSION.search(node.names) else 2 * own > whole
         node.dropped = id(node) not in spared and not (own and most)
@@ -203,7 +254,8 @@ def main_text(html: str | None) -> str:
         return weight * node.points * (1 - node.linked / max(node.length, 1))
 
     top = max(scored.values(), key=merit)
-    least = merit(top) / 5
+    best = merit(top)
+    least = best / 5
     above = top
     while above:  # nothing of an article element is left out
         top = above if above.tag == "article" else top
@@ -221,8 +273,9 @@ def main_text(html: str | None) -> str:
             if not isinstance(x, Node) or x is top or x.dropped or not x.length:
                 continue
             reads = 4 * x.linked < x.length
-            if whole:  # beside a whole article only its headings and further articles belong to it
-                fits = reads and (x.tag in HEADINGS or (x.tag == "article" and not BOILERPLATE.search(x.names)))
+            if whole:  # beside a whole article only its headings and others of its size belong to it, not teasers
+                further = x.tag == "article" and not BOILERPLATE.search(x.names) and 2 * merit(x) >= best
+                fits = reads and (x.tag in HEADINGS or further)
             else:
                 fits = reads or (x.tag == top.tag and merit(x) >= least)
             if fits:

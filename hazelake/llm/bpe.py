@@ -186,12 +186,13 @@ def _with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordB
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def encode(docs: DataFrame, text_col: str = "text", path: str | None = None) -> DataFrame:
-    """`docs` with `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`.
+def encode(docs: DataFrame, text_col: str = "text", path: str | None = None, *, decoded: bool = False) -> DataFrame:
+    """`docs` with `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`,
+    and on request `decoded`, the text that the tokens decode to.
 
-    Whole texts are encoded, without tokens for their start and end; the strings
-    of special tokens in a text count as these tokens. Null and empty texts have
-    no tokens. Columns named like the new ones are replaced.
+    Whole texts are encoded, very long ones too, without tokens for their start and end;
+    the strings of special tokens in a text count as these tokens. Null and empty texts
+    have no tokens. Columns named like the new ones are replaced.
     """
     vocabulary = _vocabulary(docs.sparkSession, path)
 
@@ -200,10 +201,14 @@ def encode(docs: DataFrame, text_col: str = "text", path: str | None = None) ->
         for batch in slices(batches, text_col):
             ids = own.encode(batch.column(batch.schema.get_field_index(text_col)).to_pylist())
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield _with_columns(batch, {"token_ids": pa.array(ids, pa.binary()), "n_tokens": counts})
-
-    rest = docs.drop("token_ids", "n_tokens")
-    return rest.mapInArrow(run, _schema(rest, "token_ids binary, n_tokens long"))
+            new = {"token_ids": pa.array(ids, pa.binary()), "n_tokens": counts}
+            if decoded:
+                new["decoded"] = pa.array(map(own.decode, ids), pa.string())
+            yield _with_columns(batch, new)
+
+    new = ["token_ids binary", "n_tokens long", *(["decoded string"] if decoded else [])]
+    rest = docs.drop(*(column.split()[0] for column in new))
+    return rest.mapInArrow(run, _schema(rest, ", ".join(new)))
 
 
 def decode(docs: DataFrame, ids_col: str = "token_ids", path: str | None = None) -> DataFrame:

@@ -120,14 +120,20 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS) -> LanguageModel:
-    """A model of the whole texts of at most `sample` rows with text and language, picked by a hash of the text."""
-    rows = (
-        labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-        .select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    """A model of at most `sample` different whole texts with a language, picked by a hash of the text.
+
+    Copies count once, so a text that many rows repeat neither fills the sample nor outweighs
+    others; where copies name different languages, the first by name counts.
+    """
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
-    bound = rows.select(F.xxhash64("text").alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    bound = rows.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     counts = (
-        rows.where(F.xxhash64("text") <= F.lit(bound))
+        rows.where(F.col("h") <= F.lit(bound))
+        .groupBy("h")
+        .agg(F.first("text").alias("text"), F.min("lang").alias("lang"))
+        .select("text", "lang")
         .mapInArrow(_count("text", "lang"), "size int, hash long, lang string, count long")
         .groupBy("size", "hash", "lang")
         .agg(F.sum("count").alias("count"))

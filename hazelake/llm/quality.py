@@ -166,17 +166,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return FactorisationMachine().fit(number, value, ptr, np.array([r["label"] for r in rows]))
 
 
-def scored(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:
-    """`docs` with `score`: 0 to 1, higher for better texts; replaces a column of that name.
+def scored(docs: DataFrame, model: FactorisationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """`docs` with `score_col`: 0 to 1, higher for better texts; replaces a column of that name.
 
     Null and empty texts are scored as texts without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = docs.drop("score")
+    rest = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             score = shared.value.score(*features(batch.column(batch.schema.get_field_index(text_col))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], names=[*batch.schema.names, score_col])
 
-    return rest.mapInArrow(run, rest.select("*", F.lit(0.0).alias("score")).schema)
+    return rest.mapInArrow(run, rest.select("*", F.lit(0.0).alias(score_col)).schema)

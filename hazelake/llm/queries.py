@@ -45,8 +45,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's tokens, and a digest of the text decoded from them."""
-    docs = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return bpe.decode(docs).select(
+    return bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

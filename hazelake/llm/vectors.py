@@ -121,6 +121,9 @@ def top_k(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_co
     `query_id`, `rank` (from 1), `id_col`, `score`; ties go to the smaller id. A
     query never finds its own id. Vectors that are null, empty, or hold a null or
     non-finite component take no part; vectors of different lengths don't meet.
+    Query rows that repeat an id are asked once, with the first of their vectors in
+    order; repeated rows to be found each count. Without any usable row or query the
+    result is empty. Other columns are ignored.
     Queries are sent to the tasks in blocks of `QUERIES`.
     """
 
@@ -133,7 +136,8 @@ def top_k(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_co
             F.size(vector_col).alias("size"),
         )
 
-    asked, index = whole(queries), whole(rows)
+    asked, index = whole(queries).groupBy("id").agg(F.min("vector").alias("vector")), whole(rows)
+    asked = asked.withColumn("size", F.size("vector"))
     blocks = max(1, -(-asked.count() // QUERIES))
     found = None
     for i in range(blocks):

@@ -189,6 +189,43 @@ def test_long_discussions_are_no_article():
     assert articles.main_text(page) == "Title\nShort, but all there is."
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 id="Social_structure">Social structure</h2>', "Social structure"),
+        ('<p id="share-prices">Prices rose.</p>', "Prices rose."),
+        ('<section id="social-impact"><h2>Impact</h2><p>It was felt.</p></section>', "Impact\nIt was felt."),
+        ('<section class="related-work"><p>Others did so too.</p></section>', "Others did so too."),
+        ('<div class="share-buttons">Share this</div>', ""),
+        ('<div id="related"><a href=x>More of this</a> <a href=y>and that</a></div>', ""),
+        ('<div class="cookie-notice">We use cookies</div>', ""),
+        ('<div id="newsletter-now"><p>Write to us</p><form><input></form></div>', ""),
+    ],
+)
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>"])
+def test_sections_named_like_boilerplate_stay(around, part, text):
+    page = around.format(f"<h1>Title</h1><p>{LONG}</p>{part}<p>{LONG}</p>")
+    assert articles.main_text(page).split("\n") == ["Title", LONG.strip(), *text.split("\n" if text else None), LONG.strip()]
+
+
+def test_ids_of_article_sections_may_be_plain_words():
+    section = '<section id="notice"><p>Take notice of <a href=x>this</a>, and of the rest.</p></section>'
+    page = f"<article><h1>Title</h1><p>{LONG}</p>{section}<p>{LONG}</p></article>"
+    assert "Take notice of this, and of the rest." in articles.main_text(page)
+    assert "notice" not in articles.main_text(page.replace("article>", "div>"))
+
+
+def test_unclosed_comments_and_teasers():
+    page = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    teaser = "<article><h2>Elsewhere</h2><p>Something else happened, they say.</p></article>"  # made up
+    expected = f"Title\n{LONG.strip()}"
+    assert articles.main_text(f"{page}<!-- <p>{LONG}</p> <b>") == expected
+    assert articles.main_text(f"<script>x = '<!--'</script>{page}") == expected
+    assert articles.main_text(f"<main>{page}{teaser}{teaser}</main>") == expected
+    assert articles.main_text(f"<div>{teaser}{page}</div>") == expected
+
+
 def test_vectors_equal_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 6)).round(1))]
@@ -204,6 +241,20 @@ def test_vectors_equal_all_products(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(20)] + [(0, [0.0, 1.0], "x")] * 2
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
+    found = vectors.top_k(frame, frame.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i + 1, i + 1) for i in range(10)]
+
+
+def test_copies_do_not_fill_the_language_sample(spark):
+    rows = [(f"{word} {i} {word}", lang) for i in range(30) for word, lang in (("haus", "de"), ("house", "en"), ("casa", "es"))]
+    frame = spark.createDataFrame(rows + [("haus", "de")] * 500, "text string, lang string")
+    named = language.identify(frame, language.fit(frame, sample=60))
+    assert named.where("lang_pred != lang").isEmpty()
+
+
 def test_probabilities(docs, texts):
     learns = F.col("doc_id") % 3 != 0
     found = {r["doc_id"]: r for r in perplexity.scores(docs, learns).collect()}
@@ -265,6 +316,40 @@ def test_empty_tables(docs, benchmark):
     assert {r["score"] for r in quality.scored(docs, quality.fit(docs, labels)).collect()} != set()
 
 
+OPERATORS = {
+    "near copies": lambda d, b: jaccard.near_duplicates(d),
+    "repeats": lambda d, b: repeats.without_repeats(d),
+    "repeated passages": lambda d, b: repeats.repeated_passages(d),
+    "contamination": lambda d, b: decontaminate.contamination(d, b),
+    "decontaminated": lambda d, b: decontaminate.decontaminated(d, b),
+    "tokens": lambda d, b: bpe.encode(d, decoded=True),
+    "addresses": lambda d, b: urls.judge(d.withColumnRenamed("text", "url")),
+    "articles": lambda d, b: articles.extract(d.withColumnRenamed("text", "html")),
+    "quality": lambda d, b: quality.scored(d, quality.fit(d, d.select("doc_id", F.lit(1).alias("quality")))),
+    "probabilities": lambda d, b: perplexity.scores(d, F.lit(True)),
+    "languages": lambda d, b: language.identify(d, language.fit(d)),
+}
+CLASHES = "score text lang_pred token_ids n_tokens decoded n_words n_hit component_id host path rule verdict n learns value start".split()
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_empty_tables_and_clashing_columns(docs, benchmark, name):
+    docs = docs.drop("n_chars").where("doc_id < 30")
+    assert OPERATORS[name](docs.where("false"), benchmark).isEmpty()
+    clashing = docs.withColumns({c: F.lit("mine") for c in CLASHES if c != "text"})
+    assert OPERATORS[name](clashing, benchmark).count() == OPERATORS[name](docs, benchmark).count()
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, data_root, scratch):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "documents":
+            table = table.withColumn("score", F.concat(F.lit("mine "), "doc_id"))
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    tokens = corpus_pipeline.run(spark, scratch)
+    assert tokens.where("score = concat('mine ', doc_id)").count() == tokens.count() > 0
+
+
 def test_pipeline(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
