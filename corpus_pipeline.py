@@ -17,6 +17,9 @@ from hazelake.llm import bpe, decontaminate, jaccard, quality, repeats
 from hazelake.llm.tables import fold, read_table
 from hazelake.session import shared_dir
 
+# Held beside the documents' own columns while they are judged.
+SCORE = "__quality_score"
+
 
 def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -25,7 +28,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It learns from three quarters of the labels."""
     model = quality.fit(docs.where(fold("doc_id", 4) != 2), read_table(spark, folder, "labels"))
-    return quality.scored(docs, model).where(F.col("score") >= quality.ACCEPTED).select(*docs.columns)
+    good = quality.scored(docs, model, score_col=SCORE).where(F.col(SCORE) >= quality.ACCEPTED)
+    return good.select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
