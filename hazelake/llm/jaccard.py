@@ -221,6 +221,24 @@ def _as_sets(text: str, size: int):
     return run
 
 
+class _Lists:
+    """Inverted lists of the sets from `first` on, each sorted by the group that its sets were in when it was built."""
+
+    def __init__(self, items: np.ndarray, owner: np.ndarray, group: np.ndarray, first: int):
+        self.n, self.group = len(group), group.copy()
+        items, owner = items[owner >= first], owner[owner >= first]
+        keys = items * self.n + group[owner]
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owners = keys[order], owner[order]
+
+    def parts(self, q: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds of the lists of `own`, in two parts each: before and after the sets of the group of `q`."""
+        item = own * self.n
+        mine = item + self.group[q]
+        edges = np.searchsorted(self.keys, np.stack([item, mine, mine + 1, item + self.n]))
+        return edges[::2], edges[1::2]
+
+
 def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links (100 * overlap >= 80 * union) that connect what all links connect.
 
@@ -228,51 +246,55 @@ def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarra
     query for sets that are as large or larger: they must share `need` items.
     Of the query's inverted lists the longest `probed` are left out of the
     merge; a text seen fewer than `need - probed` times there can't qualify.
+    A query passes over the sets that links already tie to it: the lists are
+    sorted anew, by group, after 1, 2, 4, 8 ... queries. So a group of copies
+    costs about one step for each of them, not one for each pair.
     """
-    sizes = np.array([len(x) for x in sets])
+    sizes = np.array([len(x) for x in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
     ids, sets, sizes = ids[order], [sets[i] for i in order], sizes[order]
     side = np.zeros(len(ids), int) if block is None else block[order]
     owner = np.repeat(np.arange(len(ids)), sizes)
-    items = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-    names, items = np.unique(items, return_inverse=True)
-    lists = np.argsort(items, kind="stable")  # owners ascend within each inverted list
-    keys = items[lists] * len(ids) + owner[lists]
-    begins = np.searchsorted(items[lists], np.arange(len(names) + 1))
-    owners = owner[lists]
-    place = np.empty(len(lists), np.int64)  # where each set stands in the lists of its items
-    place[lists] = np.arange(len(lists))
+    names, items = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_inverse=True)
+    keys = np.sort(items * len(ids) + owner)
     group = np.arange(len(ids))
     links, at = [], np.concatenate([[0], np.cumsum(sizes)])
+    lists, renewed = None, 0
     for q, size in enumerate(sizes.tolist()):
         if not size:
             continue
+        if lists is None or q >= 2 * renewed:
+            lists, renewed = _Lists(items, owner, group, q), max(q, 1)
         own = items[at[q] : at[q + 1]]
-        begin, end = place[at[q] : at[q + 1]] + 1, begins[own + 1]
+        begin, end = lists.parts(q, own)
         length = end - begin
         need = -(-4 * size // 5)
         probed = need - max(1, need // 4)
-        by_length = np.argsort(length, kind="stable")
+        by_length = np.argsort(length.sum(axis=0), kind="stable")
         short, long = by_length[: size - probed], by_length[size - probed :]
-        short = short[length[short] > 0]
-        total = int(length[short].sum())
+        begin, length = begin[:, short].ravel(), length[:, short].ravel()
+        total = int(length.sum())
         if not total:
             continue
-        steps = np.arange(total) - np.repeat(np.cumsum(length[short]) - length[short], length[short])
-        seen, times = np.unique(owners[np.repeat(begin[short], length[short]) + steps], return_counts=True)
-        fit = (times >= need - probed) & (5 * size >= 4 * sizes[seen]) & (group[seen] != group[q])
+        steps = np.arange(total) - np.repeat(np.cumsum(length) - length, length)
+        seen, times = np.unique(lists.owners[np.repeat(begin, length) + steps], return_counts=True)
+        fit = (seen > q) & (times >= need - probed) & (5 * size >= 4 * sizes[seen]) & (group[seen] != group[q])
         if block is not None:
             fit &= side[seen] != side[q]
         seen, times = seen[fit], times[fit]
         if not len(seen):
             continue
-        probe = own[long][:, None] * len(ids) + seen[None, :]
-        found = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
-        shared = times + (keys[found] == probe).sum(axis=0)
-        for other in seen[100 * shared >= 80 * (size + sizes[seen] - shared)].tolist():
-            if group[other] != group[q]:
-                links.append((int(ids[q]), int(ids[other])))
-                group[group == group[other]] = group[q]
+        shared = times
+        for item in own[long]:
+            probe = item * len(ids) + seen
+            shared = shared + (keys[np.minimum(np.searchsorted(keys, probe), len(keys) - 1)] == probe)
+        linked = seen[100 * shared >= 80 * (size + sizes[seen] - shared)]
+        if len(linked):
+            tied, one = np.unique(group[linked], return_index=True)
+            links += [(int(ids[q]), int(x)) for x in ids[linked[one]]]
+            name = np.arange(len(ids))
+            name[tied] = group[q]
+            group = name[group]
     return links
 
 
@@ -318,6 +340,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spare = some.groupBy("id").agg(F.min(F.least("spare0", "spare1")).alias("spare"))
     ties = ties.join(spare, "id").where(F.col("so_far") > F.col("spare"))
     families = stored(components(ties, "id", "hub").join(some.groupBy("id").agg(F.max("n").alias("n")), "id"))
+    # Of texts with equal sets, the one with the smallest id is searched for all of them.
+    families = families.join(equal.where("id = same").select("id").distinct(), "id", "left_semi")
     blocks = families.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     members = families.join(blocks, "component").select("id", F.col("component").alias("family"), "blocks")
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")

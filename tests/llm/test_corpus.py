@@ -74,6 +74,30 @@ def test_families_in_blocks_link_the_same(docs, monkeypatch):
     assert sorted(jaccard.near_duplicates(docs).collect()) == whole
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_overlap_links_connect_what_all_pairs_connect(seed):
+    rng = random.Random(seed)
+    base = [rng.sample(range(200), rng.randint(1, 30)) for _ in range(3)]
+    sets = [set(rng.choice(base)) ^ set(rng.sample(range(200), rng.randint(0, 3))) for _ in range(60)]
+    side = np.array([rng.randint(0, 1) for _ in sets])
+    for block in (None, side):
+        pairs = [
+            (a, b)
+            for a, b in itertools.combinations(range(len(sets)), 2)
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0 and (block is None or side[a] != side[b])
+        ]
+        found = jaccard.t_occurrence_links(np.arange(60), [np.array(sorted(x), np.uint64) for x in sets], block)
+        assert {tuple(sorted(x)) for x in found} <= set(pairs)
+        groups = []
+        for links in (found, pairs):
+            group = list(range(60))
+            for a, b in links:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+            groups.append(group)
+        assert groups[0] == groups[1]
+
+
 def test_repeated_passages_equal_a_dictionary_of_windows(docs, texts):
     seen, expected = set(), []
     for i, text in texts.items():
@@ -148,7 +172,7 @@ def test_urls(spark):
         ("a.example.org", "/es/1", "example.org/es/", "block"), ("example.org", "/en/12", "example.org/en/1", "block"),
         ("notorg", "/", None, "allow"), ("www.adult-x.example.net", "/fr/1", None, "block"),
         ("example.com", "", None, "allow"), ("shop.example.com", "/de/", "com/de/", "block"),
-    ]
+    ]
 
 
 def test_articles():
