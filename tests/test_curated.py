@@ -59,10 +59,10 @@ def test_index_points_ties_and_limits(spark):
         ("A", "S1", "PM2.5", 60.0), ("A", "S1", "PM10", 100.0),  # a tie at 100
         ("B", "S1", "CO", 10.0), ("B", "S1", "CO", 14.0), ("B", "S2", "CO", 1.0),  # stations weigh alike
         ("C", "S1", "SO2", -5.0), ("D", "S1", "NO2", 9000.0), ("E", "S1", "Ozone", 748.0), (None, "S1", "CO", 1.0),
-    ]
+    ]
     frame = spark.createDataFrame(readings, "city string, station_code string, parameter string, value double")
     found = air_quality_index.daily_air_quality_index(frame.selectExpr("*", "timestamp'2020-01-01 05:00:00' AS datetime"))
     assert sorted((r.city, r.aqi, r.main_parameter, r.aqi_category) for r in found.collect()) == [
         ("A", 100.0, "PM10", "Moderate"), ("B", 156.25, "CO", "Poor"), ("C", 0.0, "SO2", "Good"),
         ("D", 500.0, "NO2", "Very Poor"), ("E", 400.0, "Ozone", "Very Poor"),
-    ]
+    ]

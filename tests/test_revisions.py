@@ -131,7 +131,7 @@ def test_columns_bind_by_name(spark):
     assert {r["delivery_id"]: r["reason"] for r in parsed.collect()} == {
         0: None, 1: None, 2: "unreadable_date", 3: "repeated_column", 4: None, 5: "no_date_column",
         6: "broken_quotes", 7: "no_date_column", 8: "no_date_column", 9: "unreadable_date", 20: "no_date_column", 21: "not_csv",
-    }
+    }
     lines = {}
     for row in delivered_lines(parsed).collect():
         lines.setdefault(int(row["source_file"][9]), []).append(tuple(row)[1:])
