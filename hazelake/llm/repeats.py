@@ -1,10 +1,12 @@
-"""Passages that repeat across or within texts, found by hashes of their windows.
+"""Passages that repeat across or within texts, found with a sparse suffix array.
 
-Every window of `min_words` words has an anchor: of all runs of half as many words
-in it, the one with the smallest hash. Equal windows have equal anchors, and
-neighbouring windows mostly share one, so windows are dealt out in runs by the hash
-of their anchor. Windows repeat if their anchors' and their own 64-bit hashes are
-equal; repeated windows that touch or overlap make up a passage.
+Every window of `min_words` words has an anchor: of all runs of half as many words in
+it, the one with the smallest hash. Equal windows have equal anchors at the same place
+in them, so only the suffixes that start at an anchor are kept, about one for every 13
+words. Each goes to the bucket of its anchor with the words around it that its windows
+cover. There the suffixes are sorted, neighbours are compared to see how far they agree
+to the right, and matches are extended to the left. Windows that match an earlier place
+and touch or overlap make up a passage.
 """
 
 from __future__ import annotations
@@ -18,68 +20,111 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hazelake.llm.tables import stored
-from hazelake.llm.words import cut_words, mix, shingles, slices, split_words
+from hazelake.llm.words import Words, cut_words, mix, slices, split_words
 
 MIN_WORDS = 50
 FLUSH = 700_000
-_RUN = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("start", "<i8"), ("count", "<i4")])
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+# `at` is the anchor's first word; the first of `count` windows starts `before` words earlier.
+_SUFFIX = np.dtype([("anchor", "<u8"), ("id", "<i8"), ("at", "<i4"), ("before", "<u2"), ("count", "<u2")])
+_RANGE = np.dtype([("id", "<i8"), ("start", "<i8"), ("end", "<i8"), ("first_id", "<i8")])
 
 
-def _suffixes(words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows that share an anchor, and the windows' hashes.
+def _anchor_words(min_words: int) -> int:
+    return -(-min_words // 2)
 
-    `start` is the first window's word within its text, `id` the text's index.
+
+def _steps(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... for each length."""
+    return np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _suffixes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at anchors, and hashes of the words around each anchor that its windows cover.
+
+    A suffix with `count` windows has `min_words` - anchor + `count` - 1 such words.
+    `id` is the text's index.
     """
-    anchor = -(-min_words // 2)
-    span = min_words - anchor + 1  # anchors that start in one window
-    enough = words.counts >= min_words
-    if not enough.any():
-        return np.zeros(0, _RUN), np.zeros(0, np.uint64)
+    if not (words.counts >= min_words).any():
+        return np.zeros(0, _SUFFIX), np.zeros(0, np.uint64)
+    size = _anchor_words(min_words)
     n = len(words.hash) - min_words + 1
-    windows, owner = shingles(words, min_words)
-    keep = enough[owner]
-    windows, owner = windows[keep], owner[keep]
     first = np.flatnonzero(np.arange(n) + min_words <= np.repeat(words.ptr[1:], words.counts)[:n])
-    anchors = words.run_hashes(anchor)
-    least = np.lib.stride_tricks.sliding_window_view(anchors, span).argmin(axis=1)
-    place = first + least[first]
+    owner = words.doc_index()[first]
+    anchors = words.run_hashes(size)
+    place = first + np.lib.stride_tricks.sliding_window_view(anchors, min_words - size + 1).argmin(axis=1)[first]
     new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    runs = np.zeros(len(new), _RUN)
-    runs["anchor"], runs["id"] = anchors[place[new]], owner[new]
-    runs["start"] = first[new] - words.ptr[owner[new]]
-    runs["count"] = np.diff(np.append(new, len(place)))
-    return runs, windows
+    found = np.zeros(len(new), _SUFFIX)
+    found["count"] = np.diff(np.append(new, len(place)))
+    place, first, owner = place[new], first[new], owner[new]
+    found["anchor"], found["id"], found["at"], found["before"] = anchors[place], owner, place - words.ptr[owner], place - first
+    around = min_words - size - 1 + found["count"].astype(np.int64)
+    step = _steps(around)
+    return found, words.hash[np.repeat(first, around) + step + size * (step >= np.repeat(place - first, around))]
+
+
+def _take(words: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The words of some rows, where row i has `lengths[i]` of them."""
+    begins = np.cumsum(lengths) - lengths
+    return words[np.repeat(begins[rows], lengths[rows]) + _steps(lengths[rows])]
+
+
+def _ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(doc), _RANGE)
+    out["id"], out["start"], out["end"], out["first_id"] = doc, start, end, origin
+    return out
+
+
+def _drop_copies(found: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the earliest of suffixes whose windows are all equal; give the others' ranges of words."""
+    order = np.lexsort((found["at"], found["id"]))
+    lengths = min_words - _anchor_words(min_words) - 1 + found["count"].astype(np.int64)
+    found, words, lengths = found[order], _take(words, lengths, order), lengths[order]
+    weights = np.multiply.accumulate(np.full(int(lengths.max()), _ODD))
+    content = np.add.reduceat(words * weights[_steps(lengths)], np.cumsum(lengths) - lengths)
+    content = mix(content + found["anchor"]) + found["before"] * _ODD + found["count"]
+    _, first, group = np.unique(content, return_index=True, return_inverse=True)
+    first = first[group]
+    kept = np.flatnonzero(first == np.arange(len(found)))
+    later = (found["id"] != found["id"][first]) | (found["at"] != found["at"][first])
+    copies, origin = found[later], found["id"][first[later]]
+    start = copies["at"].astype(np.int64) - copies["before"]
+    return found[kept], _take(words, lengths, kept), _ranges(copies["id"], start, start + copies["count"] + min_words - 1, origin)
 
 
 def _send(text: str, min_words: int, buckets: int):
+    """Rows of suffixes with their words, by bucket, and rows of ranges that were found to repeat on the way."""
+
     def flush(held: list) -> pa.RecordBatch:
-        runs, windows = (np.concatenate(x) for x in zip(*held))
-        bucket = ((mix(runs["anchor"]) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+        found, words, ranges = _drop_copies(*(np.concatenate(x) for x in zip(*held)), min_words)
+        bucket = ((mix(found["anchor"]) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        begins = np.cumsum(runs["count"]) - runs["count"]
-        count = runs["count"][order].astype(np.int64)
-        ends = np.cumsum(count)
-        windows = windows[np.arange(len(windows)) + np.repeat(begins[order] - (ends - count), count)]
-        runs, bucket = runs[order], bucket[order]
+        lengths = min_words - _anchor_words(min_words) - 1 + found["count"].astype(np.int64)
+        words = (_take(words, lengths, order) >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        found, bucket, ends = found[order], bucket[order], np.append(0, np.cumsum(lengths[order]))
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        stops = np.append(cuts[1:], len(bucket))
-        rows = zip(cuts.tolist(), stops.tolist(), (ends - count)[cuts].tolist(), ends[stops - 1].tolist())
-        rows = [(runs[a:b].tobytes(), windows[c:d].tobytes()) for a, b, c, d in rows]
+        rows = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]))
+        blobs = [found[a:b].tobytes() for a, b in rows], [words[ends[a] : ends[b]].tobytes() for a, b in rows]
+        spread = int(mix(found["anchor"][:1])[0]) % buckets
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[cuts]), pa.array([a for a, _ in rows], pa.binary()), pa.array([b for _, b in rows], pa.binary())],
-            names=["bucket", "runs", "windows"],
+            [
+                pa.array([*bucket[cuts].tolist(), spread], pa.int32()),
+                pa.array([*blobs[0], None], pa.binary()),
+                pa.array([*blobs[1], ranges.tobytes()], pa.binary()),
+            ],
+            names=["bucket", "suffixes", "words"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in slices(batches, text):
             batch = batch.filter(batch.column(0).is_valid())
-            runs, windows = _suffixes(split_words(batch.column(batch.schema.get_field_index(text))), min_words)
-            if not len(runs):
+            found, words = _suffixes(split_words(batch.column(batch.schema.get_field_index(text))), min_words)
+            if not len(found):
                 continue
-            runs["id"] = batch.column(0).to_numpy()[runs["id"]]
-            held.append((runs, windows))
-            total += len(windows)
+            found["id"] = batch.column(0).to_numpy()[found["id"]]
+            held.append((found, words))
+            total += int(found["count"].sum())
             if total >= FLUSH:
                 yield flush(held)
                 held, total = [], 0
@@ -89,64 +134,81 @@ def _send(text: str, min_words: int, buckets: int):
     return run
 
 
-def _compare(min_words: int):
-    """Find equal windows among the runs of each bucket.
+def repeated_windows(found: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """Ranges of words that also stand at an earlier place (by id, then position), from suffixes and their words."""
+    reach = min_words - _anchor_words(min_words)
+    lengths = reach - 1 + found["count"].astype(np.int64)
+    _, group, times = np.unique(found["anchor"], return_inverse=True, return_counts=True)
+    met = np.flatnonzero(times[group] > 1)
+    met = met[np.lexsort((found["at"][met], found["id"][met]))]
+    if not len(met):
+        return np.zeros(0, _RANGE)
+    words, found, lengths = _take(words, lengths, met), found[met], lengths[met]
+    doc, at, before = found["id"], found["at"].astype(np.int64), found["before"].astype(np.int64)
+    least = before - found["count"] + 1
+    row, step = np.repeat(np.arange(len(found)), lengths), _steps(lengths) - np.repeat(before, lengths)
+    left, right = np.zeros((len(found), reach), np.uint64), np.zeros((len(found), reach), ">u4")
+    left[row[step < 0], -1 - step[step < 0]] = words[step < 0]
+    right[row[step >= 0], step[step >= 0]] = words[step >= 0]
 
-    Gives word ranges of each text that also stand at an earlier place (by id,
-    then position), with the id of the first text that has them.
-    """
+    # Sort the suffixes; `agree` is the number of words after the anchor that each shares with the one before it.
+    suffix = np.concatenate([found["anchor"].astype(">u8")[:, None].view(np.uint8), right.view(np.uint8)], axis=1)
+    order = np.argsort(suffix.view(f"S{suffix.shape[1]}").ravel(), kind="stable")
+    right, anchor = right[order], found["anchor"][order]
+    differ = np.ones((len(found), reach + 1), bool)
+    differ[1:, :-1] = right[1:] != right[:-1]
+    agree = differ.argmax(axis=1)
+    agree[0] = -1
+    agree[1:][anchor[1:] != anchor[:-1]] = -1
 
-    def matches(runs: list[bytes], windows: list[bytes]) -> pa.RecordBatch | None:
-        runs = np.frombuffer(b"".join(runs), _RUN)
-        windows = np.frombuffer(b"".join(windows), np.uint64)
-        count = runs["count"].astype(np.int64)
-        begins = np.cumsum(count) - count
-        order = np.argsort(runs["anchor"], kind="stable")
-        same = np.diff(runs["anchor"][order]) == 0
-        met = np.zeros(len(runs), bool)  # runs whose anchor another one has
-        met[order[1:][same]] = met[order[:-1][same]] = True
-        runs, count, begins = runs[met], count[met], begins[met]
-        if not len(runs):
-            return None
-        owner = np.repeat(np.arange(len(runs)), count)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        anchor, content = runs["anchor"][owner], windows[begins[owner] + step]
-        doc, start = runs["id"][owner], runs["start"][owner] + step
-        order = np.lexsort((start, doc, content, anchor))
-        anchor, content, doc, start = anchor[order], content[order], doc[order], start[order]
-        new = np.ones(len(content), bool)
-        new[1:] = (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])
-        first = np.flatnonzero(new)
-        sizes = np.diff(np.append(first, len(content)))
-        origin, at = np.repeat(doc[first], sizes), np.repeat(start[first], sizes)
-        later = (origin != doc) | (at != start)
-        doc, start, origin = doc[later], start[later], origin[later]
-        order = np.lexsort((start, doc))
-        doc, start, origin = doc[order], start[order], origin[order]
-        if not len(doc):
-            return None
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1) | (origin[1:] != origin[:-1])
-        new = np.flatnonzero(new)
-        last = np.append(new[1:], len(doc)) - 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (doc[new], start[new], start[last] + min_words, origin[new])],
-            names=["id", "start", "end", "first_id"],
-        )
+    # A window that starts `back` words before the anchor must agree on these and on `reach - back` words after it.
+    out, behind, part = [], np.zeros(len(found), np.uint64), np.zeros(len(found), np.uint64)
+    for back in range(reach + 1):
+        if back:
+            behind = mix(behind + left[:, back - 1] + _ODD)
+        part[order] = np.cumsum(agree < reach - back)
+        own = np.flatnonzero((least <= back) & (back <= before))
+        if not len(own):
+            continue
+        _, first, group = np.unique(mix(behind[own] + part[own] * _ODD), return_index=True, return_inverse=True)
+        origin = own[first[group]]
+        later = (doc[own] != doc[origin]) | (at[own] != at[origin])
+        own, origin = own[later], origin[later]
+        out.append(_ranges(doc[own], at[own] - back, at[own] - back + min_words, doc[origin]))
+    out = np.concatenate(out)
+    out = out[np.lexsort((out["start"], out["id"]))]
+    new = np.ones(len(out), bool)
+    new[1:] = (np.diff(out["id"]) != 0) | (np.diff(out["start"]) > 1) | (np.diff(out["first_id"]) != 0)
+    new = np.flatnonzero(new)
+    joined = out[new]
+    joined["end"] = out["end"][np.append(new[1:], len(out))[: len(new)] - 1]
+    return joined
+
+
+def _compare(min_words: int):
+    def batch(ranges: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ranges[c].copy()) for c in _RANGE.names], names=list(_RANGE.names))
+
+    def matches(suffixes: list[bytes], words: list[bytes]) -> pa.RecordBatch:
+        raw = np.frombuffer(b"".join(words), np.uint8).reshape(-1, 3).astype(np.uint64)
+        words = raw[:, 0] | raw[:, 1] << np.uint64(8) | raw[:, 2] << np.uint64(16)
+        return batch(repeated_windows(np.frombuffer(b"".join(suffixes), _SUFFIX), words, min_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, windows, bucket = [], [], None
-        for batch in batches:
-            for b, r, w in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                if b != bucket and runs:
-                    if found := matches(runs, windows):
-                        yield found
-                    runs, windows = [], []
+        suffixes, words, bucket = [], [], None
+        for rows in batches:
+            for b, s, w in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2)):
+                if not s.is_valid:
+                    yield batch(np.frombuffer(w.as_py(), _RANGE))
+                    continue
+                if b != bucket and suffixes:
+                    yield matches(suffixes, words)
+                    suffixes, words = [], []
                 bucket = b
-                runs.append(r.as_py())
-                windows.append(w.as_py())
-        if runs and (found := matches(runs, windows)):
-            yield found
+                suffixes.append(s.as_py())
+                words.append(w.as_py())
+        if suffixes:
+            yield matches(suffixes, words)
 
     return run
 
@@ -158,19 +220,20 @@ def repeated_passages(
 
     Earlier means in a text with a smaller id, or before it in the same text; so
     the first copy of a passage is never listed under its own text. Columns:
-    `id_col`, `start_word` (from 0), `n_words`, `first_id` (a text with a first
-    copy of it, or of its start). Touching and overlapping passages are joined.
+    `id_col`, `start_word` (from 0), `n_words`, `first_id` (a text with an
+    earlier copy of it, or of a part). Touching and overlapping passages are joined.
     Words are runs of non-blank characters, A-Z lower-cased. Null, empty and
     shorter texts and rows without an id give nothing; rows that repeat an id
-    count as one text.
+    count as one text. Words around an anchor are compared by 24 bits of their
+    hashes, so one passage in some 16 million may be a word too long.
     """
-    if min_words < 2:
-        raise ValueError("min_words must be 2 or more")
+    if not 2 <= min_words < 1 << 16:
+        raise ValueError("min_words must be from 2 to 65535")
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_send("text", min_words, buckets), "bucket int, runs binary, windows binary")
+        .mapInArrow(_send("text", min_words, buckets), "bucket int, suffixes binary, words binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_compare(min_words), "id long, start long, end long, first_id long")
