@@ -57,6 +57,24 @@ def _found(path: str) -> pafs.FileInfo:
     return files.get_file_info(name)
 
 
+def _landed(source: str, target: str) -> tuple[str, int | None]:
+    """Copy one logged file unless the lake has it; returns its status and size (see `land_logged`)."""
+    try:
+        file = _found(source)
+        if file.is_file:
+            files, name = pafs.FileSystem.from_uri(_uri(source))
+            files.open_input_stream(name).close()
+    except PermissionError:
+        return "unreadable", None
+    if not file.is_file:
+        return "missing", None
+    held = _found(target)
+    if held.is_file and held.size == file.size and held.mtime_ns >= file.mtime_ns:
+        return "current", file.size
+    _copy(source, target)
+    return "copied", file.size
+
+
 def land_logged(manifest: DataFrame, lake_dir: str, source_root: str = "") -> DataFrame:
     """Copy the file behind every row of a landing manifest to its place in the lake.
 
@@ -69,18 +87,8 @@ def land_logged(manifest: DataFrame, lake_dir: str, source_root: str = "") -> Da
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            states = []
-            for source, target in zip(pdf["source_path"], pdf["landed_path"]):
-                source, target = source_root.rstrip("/") + source, f"{lake_dir.rstrip('/')}/{target}"
-                file = _found(source)
-                if not file.is_file:
-                    states.append(("missing", None))
-                    continue
-                held = _found(target)
-                current = held.is_file and held.size == file.size and held.mtime_ns >= file.mtime_ns
-                if not current:
-                    _copy(source, target)
-                states.append(("current" if current else "copied", file.size))
+            paths = zip(pdf["source_path"], pdf["landed_path"])
+            states = [_landed(source_root.rstrip("/") + s, f"{lake_dir.rstrip('/')}/{t}") for s, t in paths]
             log = pdf.assign(status=[s for s, _ in states], bytes=pd.array([b for _, b in states], "Int64"))
             yield log
 

@@ -8,7 +8,7 @@ import pytest
 from hazelake.jobs.diagnostics import land_files
 from hazelake.jobs.models import warehouse_stations_build
 from hazelake.sources import Lake, register_csv_table, scan_raw_csv
-from hazelake.sources.landing import _uri, land
+from hazelake.sources.landing import _landed, _uri, land
 
 
 def test_latest_file_of_a_name_wins(spark, scratch):
@@ -63,6 +63,25 @@ def test_job_lands_the_files_that_exist(spark, scratch):
     assert statuses()["aqi_data/1+2-DL1.csv"] == "current"
 
 
+def test_forbidden_files_are_told_apart(scratch):
+    open_folder, shut_folder = Path(scratch, "open"), Path(scratch, "shut")
+    for folder in (open_folder, shut_folder):
+        folder.mkdir()
+        (folder / "1.csv").write_text("h\n")
+    (open_folder / "locked.csv").write_text("h\n")
+    (open_folder / "locked.csv").chmod(0)
+    shut_folder.chmod(0)
+    Path(scratch).chmod(0o777)
+    user = os.geteuid()
+    if user == 0:  # root may read everything
+        os.seteuid(65534)
+    try:
+        landed = [_landed(f"{scratch}/{name}", f"{scratch}/lake/x.csv") for name in ("shut/1.csv", "open/locked.csv", "open/2.csv", "open/1.csv")]
+    finally:
+        os.seteuid(user)
+    assert landed == [("unreadable", None), ("unreadable", None), ("missing", None), ("copied", 2)]
+
+
 def test_malformed_station_files_leave_the_stored_stations(spark, scratch):
     metadata = Path(scratch, "metadata")
     metadata.mkdir()
