@@ -22,6 +22,8 @@ from hazelake.sources.files import scan_stations_csv
 PARTITION_COLUMN = "month"
 # Sort inside each month: pollutant first (clustering), then station and time.
 CLUSTER_ORDER = (PARTITION_COLUMN, "parameter", "station_code", "datetime")
+# Typed lines dealt to one task. Each becomes six rows, which are sorted in memory.
+TASK_LINES = 300_000
 
 FACT_SCHEMA = T.StructType(
     [
@@ -57,21 +59,30 @@ def with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PARTITION_COLUMN, F.trunc("datetime", "month"))
 
 
-def write_partitioned(df: DataFrame, path: str, *, shuffle: bool = True) -> None:
+def lines_by_month(lines: DataFrame, *order: str) -> DataFrame:
+    """Typed lines with their month, in as many partitions as their number needs.
+
+    Each partition is one range of month and `order`, by default station and time. Lines
+    are a sixth of the rows made from them, so they are moved first and unpivoted
+    after. `lines` should be a stored table: it is counted, then sampled for the ranges.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // TASK_LINES))
+    return with_month(lines).repartitionByRange(tasks, PARTITION_COLUMN, *(order or ("station_code", "datetime")))
+
+
+def write_partitioned(df: DataFrame, path: str) -> None:
     """Replace the table at `path` with `df`, one folder per month.
 
-    With `shuffle`, rows are range-partitioned on month, pollutant, station
-    and time: a month is split over as many tasks as its size needs (a
-    single hot month or station never lands in one task) and each file
-    holds one pollutant run after another. Without it (input already laid
-    out by month), rows are only sorted inside their task.
+    `df` is already laid out by month (see `lines_by_month`): a month is split
+    over as many tasks as its size needs, so a single hot month or station never
+    lands in one task. Rows are sorted inside their task, and each file holds one
+    pollutant run after another.
 
     The overwrite is static: months no longer present disappear. It is not
     atomic; readers during a rebuild may see a partial table.
     """
-    laid_out = df.repartitionByRange(*CLUSTER_ORDER) if shuffle else df
     (
-        laid_out.sortWithinPartitions(*CLUSTER_ORDER)
+        df.sortWithinPartitions(*CLUSTER_ORDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
@@ -121,8 +132,8 @@ def build_fact(raw: DataFrame, path: str, staging_path: str | None = None) -> No
     if staging_path is not None:
         staged.write.mode("overwrite").parquet(staging_path)
         staged = raw.sparkSession.read.parquet(staging_path)
-    fact = unpivot_readings(staged, ["station_code", "datetime"], with_unit=True)
-    write_partitioned(with_month(fact), path)
+    ids = ["station_code", "datetime", PARTITION_COLUMN]
+    write_partitioned(unpivot_readings(lines_by_month(staged), ids, with_unit=True), path)
 
 
 def read_fact(
@@ -159,7 +170,7 @@ def build_enriched(spark: SparkSession, fact_path: str, stations: DataFrame, pat
     """
     fact = read_partitioned(spark, fact_path, FACT_SCHEMA, keep_month=True)
     enriched = join_stations(fact, stations).select(*ENRICHED_SCHEMA.fieldNames())
-    write_partitioned(enriched, path, shuffle=False)
+    write_partitioned(enriched, path)
 
 
 def read_enriched(

@@ -16,6 +16,9 @@ SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Sorted readings take a few bytes each in a file and over a hundred in memory:
+    # a task that reads and sorts 16 MB of them doesn't spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Tables have one folder per month: a few hundred folders are listed
     # faster by the driver than by a distributed listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
