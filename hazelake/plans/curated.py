@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from hazelake.functions.columns import BAND_LIMITS
-from hazelake.plans.models import FACT_READINGS_SQL, fact_readings, long_readings
+from hazelake.plans.models import FACT_READINGS_SQL
 from hazelake.plans.reports import REPORT_YEARLY_SQL
-from hazelake.plans.warehouse import PARTITION_COLUMN
+from hazelake.plans.warehouse import PARTITION_COLUMN, lines_by_month
+from hazelake.pollutants import POLLUTANTS
 
 # Former city names and the names that the reports use.
 RENAMED_CITIES: dict[str, str] = {
@@ -71,11 +72,23 @@ def curated_readings(staged: DataFrame, stations: DataFrame) -> DataFrame:
     `value` is the mean of the `n_versions` distinct values reported for it.
     Readings without a station code, a time or a number are left out.
     """
-    readings = fact_readings(long_readings(staged)).where(
-        "station_code IS NOT NULL AND datetime IS NOT NULL AND NOT isnan(value)"
-    )
-    once = readings.groupBy("station_code", "datetime", "parameter").agg(
-        F.expr("avg(DISTINCT value)").alias("value"), F.count_distinct("value").alias("n_versions")
+    lines = lines_by_month(staged).where("station_code IS NOT NULL AND datetime IS NOT NULL")
+    # Adding 0.0 makes one value of 0.0 and -0.0.
+    sets = [F.collect_set(F.when(~F.isnan(p.column), F.col(p.column) + 0.0)).alias(p.column) for p in POLLUTANTS]
+    versions = [F.struct(F.lit(p.label).alias("parameter"), F.col(p.column).alias("found")) for p in POLLUTANTS]
+    total = F.aggregate(F.array_sort("found"), F.lit(0.0), lambda total, value: total + value)
+    once = (
+        lines.groupBy(PARTITION_COLUMN, "station_code", "datetime")
+        .agg(*sets)
+        .select("station_code", "datetime", F.inline(F.array(*versions)))
+        .where(F.size("found") > 0)
+        .select(
+            "station_code",
+            "datetime",
+            "parameter",
+            F.when(F.size("found") == 1, F.col("found")[0]).otherwise(total / F.size("found")).alias("value"),
+            F.size("found").cast("long").alias("n_versions"),
+        )
     )
     details = clean_stations(stations).select(F.col("file_name").alias("station_code"), *STATION_DETAILS)
     return once.join(details, "station_code", "left")

@@ -7,6 +7,8 @@ import os
 import re
 
 from hazelake.jobs import _warehouse as w
+from hazelake.plans import warehouse
+from hazelake.plans.curated import curated_readings
 from hazelake.plans import models as m
 from hazelake.plans import reports as r
 from hazelake.sources import Lake
@@ -46,3 +48,18 @@ def test_year_slice_prunes_months(spark, data_root):
     plan = _plan(w.stored_fact(lake, 2010, 2023))
     assert "PartitionFilters: [isnotnull(month" in plan
     assert "ReadSchema: struct<station_code:string,datetime:timestamp,parameter:string,value:double,unit:string>" in plan
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "TASK_LINES", 100)
+    lines = spark.range(5000).selectExpr("'DL1' AS station_code", "timestamp_seconds(1600000000 + id * 3600) AS datetime")
+    sizes = warehouse.lines_by_month(lines).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 50 and max(sizes) <= 300
+
+
+def test_curated_readings_shuffle_lines_only(spark, data_root):
+    lake = Lake(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(curated_readings(w.staged_lines(lake), lake.stations())).partition("\n(1)")[0]
+    # Printed from the result down: below the unpivoting, one exchange of lines, and above it none.
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    assert plan[plan.index("Generate") : plan.index("BroadcastExchange")].count("Exchange") == 1
