@@ -19,6 +19,8 @@ SESSION_SETTINGS: dict[str, str] = {
     # Sorted readings take a few bytes each in a file and over a hundred in memory:
     # a task that reads and sorts 16 MB of them doesn't spill.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # Python tasks get this much text at once; parsed into fields it takes some twenty times more.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Tables have one folder per month: a few hundred folders are listed
     # faster by the driver than by a distributed listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

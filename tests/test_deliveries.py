@@ -2,7 +2,11 @@
 
 import os
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from hazelake.jobs import deliveries as jobs
+from hazelake.session import configure
 from hazelake.sources.deliveries import csv_records, delivered_lines, parsed_deliveries
 
 HEADER = "From Date,PM2.5 (ug/m3),PM10 (ug/m3),NO2 (ug/m3),SO2 (ug/m3),CO (mg/m3),Ozone (ug/m3),Remarks"
@@ -31,6 +35,13 @@ def _deliveries(spark):
     return spark.createDataFrame(rows, "delivery_id long, source_file string, content string")
 
 
+def test_large_deliveries_are_parsed_few_at_a_time(spark):
+    at_once = F.pandas_udf(lambda text: pd.Series([len(text)] * len(text)), "long")
+    # Made-up texts of 1 MB each.
+    texts = configure(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("content"))
+    assert texts.select(at_once("content").alias("n")).agg(F.max("n")).first()[0] <= 5
+
+
 def test_latest_accepted_delivery_counts(spark):
     parsed = parsed_deliveries(_deliveries(spark))
     assert {r.delivery_id: r.reason for r in parsed.where("reason IS NOT NULL").collect()} == {
