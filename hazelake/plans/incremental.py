@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazelake.plans.landing import counted_attempts, manifest_from_partials, manifest_partials
-from hazelake.plans.models import STAGED_READINGS_SQL
-from hazelake.plans.warehouse import PARTITION_COLUMN, warehouse_fact, with_month
+from hazelake.operators import unpivot_readings
+from hazelake.plans.models import STAGED_READINGS_SQL, staged_readings
+from hazelake.plans.warehouse import PARTITION_COLUMN, TASK_LINES, lines_by_month, with_month
 from hazelake.pollutants import POLLUTANTS
 
 
@@ -207,6 +208,7 @@ class _MergePaths:
         self.index = f"{root}/file_index"
         self.staged_log = f"{root}/staged_log"
         self.merged_files = f"{root}/step_files"
+        self.lines = f"{root}/step_lines"
 
     def staging(self, step: int) -> str:
         return f"{self.root}/staging/step={step}"
@@ -233,29 +235,33 @@ def _stage_step(
     due.write.mode("overwrite").parquet(paths.step_files(step))
     files = spark.read.parquet(paths.step_files(step)).select("source_file").distinct()
     lines = raw.join(files, "source_file", "left_semi")
-    new = with_month(warehouse_fact(lines, with_source=True)).select(*MERGE_SCHEMA.fieldNames())
+    staged_readings(lines, keep=["source_file"]).write.mode("overwrite").parquet(paths.lines)
+    typed = spark.read.parquet(paths.lines)
     old_months = (
         _current_index(spark, paths.index)
         .join(files, "source_file", "left_semi")
         .where(F.col("has_rows"))
     )
-    affected = old_months.select(PARTITION_COLUMN).union(new.select(PARTITION_COLUMN)).distinct()
+    affected = old_months.select(PARTITION_COLUMN).union(with_month(typed).select(PARTITION_COLUMN)).distinct()
     # One row per calendar month at most, so the list stays small.
     months = [r[0] for r in affected.collect()]
     if months:
-        try:
-            fact = spark.read.schema(MERGE_SCHEMA).parquet(paths.fact)
-        except AnalysisException:
-            fact = spark.createDataFrame([], MERGE_SCHEMA)
-        kept = fact.where(_month_filter(months)).join(files, "source_file", "left_anti")
         # Range-partitioned so each month is written by as few tasks as its
         # size needs: few files per month, and a large month still splits.
-        content = kept.unionByName(new).repartitionByRange(
-            PARTITION_COLUMN, "source_file", "datetime"
+        # New lines are unpivoted after they are moved.
+        order = (PARTITION_COLUMN, "source_file", "datetime")
+        ids = ["source_file", "station_code", "datetime", PARTITION_COLUMN]
+        content = unpivot_readings(lines_by_month(typed, *order[1:]), ids, with_unit=True)
+        try:
+            fact = spark.read.schema(MERGE_SCHEMA).parquet(paths.fact).where(_month_filter(months))
+            tasks = 1 + fact.count() // (TASK_LINES * len(POLLUTANTS))
+            kept = fact.join(files, "source_file", "left_anti").repartitionByRange(tasks, *order)
+            content = content.unionByName(kept)
+        except AnalysisException:
+            pass  # nothing is merged yet
+        content.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            paths.staging(step)
         )
-        content.sortWithinPartitions(PARTITION_COLUMN, "source_file", "datetime").write.mode(
-            "overwrite"
-        ).partitionBy(PARTITION_COLUMN).parquet(paths.staging(step))
         rows = [(m, True, step) for m in months]
     else:
         rows = [(None, False, step)]

@@ -9,8 +9,10 @@ import re
 from hazelake.jobs import _warehouse as w
 from hazelake.plans import warehouse
 from hazelake.plans.curated import curated_readings
+from hazelake.plans.incremental import merge_fact_by_file
 from hazelake.plans import models as m
 from hazelake.plans import reports as r
+from hazelake.pollutants import RAW_COLUMNS
 from hazelake.sources import Lake
 
 
@@ -63,3 +65,14 @@ def test_curated_readings_shuffle_lines_only(spark, data_root):
     # Printed from the result down: below the unpivoting, one exchange of lines, and above it none.
     assert "Exchange" not in plan[: plan.index("Generate")]
     assert plan[plan.index("Generate") : plan.index("BroadcastExchange")].count("Exchange") == 1
+
+
+def test_merge_splits_a_large_month(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "TASK_LINES", 20)
+    # Made-up lines of one file and month.
+    text = {"source_file": "'aqi_data/1-DL1.csv'", "From_Date": "date_format(timestamp_seconds(1600000000 + id * 60), 'yyyy-MM-dd HH:mm:ss')"}
+    raw = spark.range(400).selectExpr(*(f"{text.get(c, 'string(id)')} AS {c}" for c in RAW_COLUMNS))
+    uploads = spark.createDataFrame([], "source_path string, upload_id long, batch_id long, status string, uploaded_at timestamp")
+    assert merge_fact_by_file(raw, uploads, scratch).count() == 2400
+    # Staged by one task for 20 lines, however many partitions other shuffles have.
+    assert len(spark.read.parquet(f"{scratch}/staging/step=0").inputFiles()) >= 15
