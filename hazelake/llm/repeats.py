@@ -75,6 +75,20 @@ def _ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray, origin: np.ndar
     return out
 
 
+def _joined(ranges: np.ndarray) -> np.ndarray:
+    """Ranges of words, where those of one text that touch or overlap are one; the smallest `first_id` stays."""
+    if not len(ranges):
+        return ranges
+    ranges = ranges[np.lexsort((ranges["start"], ranges["id"]))]
+    text = np.cumsum(np.diff(ranges["id"], prepend=ranges["id"][0]) != 0) << 32
+    reached = np.maximum.accumulate(text + ranges["end"])
+    first = np.flatnonzero(np.append(True, (text + ranges["start"])[1:] > reached[:-1]))
+    out = ranges[first]
+    out["end"] = np.maximum.reduceat(ranges["end"], first)
+    out["first_id"] = np.minimum.reduceat(ranges["first_id"], first)
+    return out
+
+
 def _drop_copies(found: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keep the earliest of suffixes whose windows are all equal; give the others' ranges of words."""
     order = np.lexsort((found["at"], found["id"]))
@@ -89,7 +103,8 @@ def _drop_copies(found: np.ndarray, words: np.ndarray, min_words: int) -> tuple[
     later = (found["id"] != found["id"][first]) | (found["at"] != found["at"][first])
     copies, origin = found[later], found["id"][first[later]]
     start = copies["at"].astype(np.int64) - copies["before"]
-    return found[kept], _take(words, lengths, kept), _ranges(copies["id"], start, start + copies["count"] + min_words - 1, origin)
+    ranges = _ranges(copies["id"], start, start + copies["count"] + min_words - 1, origin)
+    return found[kept], _take(words, lengths, kept), _joined(ranges)
 
 
 def _send(text: str, min_words: int, buckets: int):
@@ -175,14 +190,7 @@ def repeated_windows(found: np.ndarray, words: np.ndarray, min_words: int) -> np
         later = (doc[own] != doc[origin]) | (at[own] != at[origin])
         own, origin = own[later], origin[later]
         out.append(_ranges(doc[own], at[own] - back, at[own] - back + min_words, doc[origin]))
-    out = np.concatenate(out)
-    out = out[np.lexsort((out["start"], out["id"]))]
-    new = np.ones(len(out), bool)
-    new[1:] = (np.diff(out["id"]) != 0) | (np.diff(out["start"]) > 1) | (np.diff(out["first_id"]) != 0)
-    new = np.flatnonzero(new)
-    joined = out[new]
-    joined["end"] = out["end"][np.append(new[1:], len(out))[: len(new)] - 1]
-    return joined
+    return _joined(np.concatenate(out))
 
 
 def _compare(min_words: int):

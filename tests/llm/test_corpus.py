@@ -9,6 +9,7 @@ from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from hazelake.llm import articles, bpe, decontaminate, jaccard, language, perplexity, quality, repeats, urls, vectors
 from pyspark.sql import functions as F
@@ -125,6 +126,16 @@ def test_a_short_passage_in_many_texts_is_no_repeat(spark):
     assert repeats.repeated_passages(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))).isEmpty()
 
 
+def test_a_common_passage_makes_few_ranges():
+    own = lambda i, side: " ".join(f"{side}{i}-{k}" for k in range(30))
+    shared = " ".join(f"word{k}" for k in range(400))
+    texts = [f"{own(i, 'a')} {shared} {own(i, 'b')}" for i in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], names=["id", "text"])
+    sent = pa.Table.from_batches(repeats._send("text", 50, 8)(iter([batch]))).sort_by("bucket")
+    ranges = pa.Table.from_batches(repeats._compare(50)(iter(sent.to_batches())))
+    assert set(ranges["id"].to_pylist()) == set(range(1, 200)) and ranges.num_rows <= 4 * 200
+
+
 @pytest.mark.parametrize("per_pass", [200_000, 3])
 def test_benchmark_hits_equal_a_scan(docs, texts, benchmark, monkeypatch, per_pass):
     monkeypatch.setattr(decontaminate, "PHRASES_PER_PASS", per_pass)
