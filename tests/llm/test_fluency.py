@@ -98,6 +98,20 @@ def test_model_equals_the_formula():
         assert (2.0**-surprise).sum() == pytest.approx(1, abs=1e-3)
 
 
+@pytest.mark.parametrize("common", [4_000_000, 30, 0])
+def test_perplexity_looks_back_over_four_characters(spark, monkeypatch, common):
+    monkeypatch.setattr(fluency, "COMMON", common)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abc d", weights=[9, 5, 3, 2, 4], k=rng.randint(1, 90))) for _ in range(12)]
+    letters = {" ": 1, "a": 2, "b": 3, "c": 4, "d": 5}
+    split = [[(0, 0, 0, 0, *(letters[c] for c in text))[i : i + 5] for i in range(len(text))] for text in texts]
+    p = smoothed([run for own in split for run in own], order=5)
+    found = fluency.judge(spark.createDataFrame([(i, t, "en", "", None, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    for row in found:
+        bits = [-math.log2(p(run)) for run in split[row["doc_id"]]]
+        assert row["perplexity"] == pytest.approx(2 ** (sum(bits) / len(bits)), rel=1e-3)
+
+
 def test_noise_and_monotony_are_rejected_in_each_language(spark):
     rng = random.Random(6)
     speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=4)) for _ in range(n))
