@@ -63,10 +63,22 @@ def _suffixes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return found, words.hash[np.repeat(first, around) + step + size * (step >= np.repeat(place - first, around))]
 
 
-def _take(words: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The words of some rows, where row i has `lengths[i]` of them."""
-    begins = np.cumsum(lengths) - lengths
-    return words[np.repeat(begins[rows], lengths[rows]) + _steps(lengths[rows])]
+def _lengths(found: np.ndarray, min_words: int) -> np.ndarray:
+    """How many words around its anchor each suffix has."""
+    return min_words - _anchor_words(min_words) - 1 + found["count"].astype(np.int64)
+
+
+def _contents(found: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """A hash of each suffix; suffixes whose windows are all equal share it."""
+    lengths = _lengths(found, min_words)
+    weights = np.multiply.accumulate(np.full(int(lengths.max()), _ODD))
+    content = np.add.reduceat(words * weights[_steps(lengths)], np.cumsum(lengths) - lengths)
+    return mix(content + found["anchor"]) + found["before"] * _ODD + found["count"]
+
+
+def _take(words: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The words of some rows, one row after the other."""
+    return words[np.repeat(begins, lengths) + _steps(lengths)]
 
 
 def _ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray, origin: np.ndarray) -> np.ndarray:
@@ -89,37 +101,37 @@ def _joined(ranges: np.ndarray) -> np.ndarray:
     return out
 
 
-def _drop_copies(found: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep the earliest of suffixes whose windows are all equal; give the others' ranges of words."""
+def _drop_copies(found: np.ndarray, content: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of suffixes whose windows are all equal, by number, and the others' ranges of words."""
     order = np.lexsort((found["at"], found["id"]))
-    lengths = min_words - _anchor_words(min_words) - 1 + found["count"].astype(np.int64)
-    found, words, lengths = found[order], _take(words, lengths, order), lengths[order]
-    weights = np.multiply.accumulate(np.full(int(lengths.max()), _ODD))
-    content = np.add.reduceat(words * weights[_steps(lengths)], np.cumsum(lengths) - lengths)
-    content = mix(content + found["anchor"]) + found["before"] * _ODD + found["count"]
-    _, first, group = np.unique(content, return_index=True, return_inverse=True)
+    found = found[order]
+    _, first, group = np.unique(content[order], return_index=True, return_inverse=True)
     first = first[group]
-    kept = np.flatnonzero(first == np.arange(len(found)))
+    kept = order[first == np.arange(len(found))]
     later = (found["id"] != found["id"][first]) | (found["at"] != found["at"][first])
     copies, origin = found[later], found["id"][first[later]]
     start = copies["at"].astype(np.int64) - copies["before"]
-    ranges = _ranges(copies["id"], start, start + copies["count"] + min_words - 1, origin)
-    return found[kept], _take(words, lengths, kept), _joined(ranges)
+    return kept, _joined(_ranges(copies["id"], start, start + copies["count"] + min_words - 1, origin))
 
 
 def _send(text: str, min_words: int, buckets: int):
     """Rows of suffixes with their words, by bucket, and rows of ranges that were found to repeat on the way."""
 
     def flush(held: list) -> pa.RecordBatch:
-        found, words, ranges = _drop_copies(*(np.concatenate(x) for x in zip(*held)), min_words)
+        found, content, words = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        kept, ranges = _drop_copies(found, content, min_words)
+        lengths = _lengths(found, min_words)
+        begins = (np.cumsum(lengths) - lengths)[kept]
+        found, lengths = found[kept], lengths[kept]
         bucket = ((mix(found["anchor"]) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        lengths = min_words - _anchor_words(min_words) - 1 + found["count"].astype(np.int64)
-        words = (_take(words, lengths, order) >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-        found, bucket, ends = found[order], bucket[order], np.append(0, np.cumsum(lengths[order]))
+        found, bucket, begins, lengths = found[order], bucket[order], begins[order], lengths[order]
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         rows = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]))
-        blobs = [found[a:b].tobytes() for a, b in rows], [words[ends[a] : ends[b]].tobytes() for a, b in rows]
+        # Bucket by bucket, so that no index of all words is held.
+        around = (_take(words, begins[a:b], lengths[a:b]).view(np.uint8).reshape(-1, 4)[:, :3].tobytes() for a, b in rows)
+        blobs = [found[a:b].tobytes() for a, b in rows], list(around)
         spread = int(mix(found["anchor"][:1])[0]) % buckets
         return pa.RecordBatch.from_arrays(
             [
@@ -138,7 +150,7 @@ def _send(text: str, min_words: int, buckets: int):
             if not len(found):
                 continue
             found["id"] = batch.column(0).to_numpy()[found["id"]]
-            held.append((found, words))
+            held.append((found, _contents(found, words, min_words), (words >> np.uint64(40)).astype("<u4")))
             total += int(found["count"].sum())
             if total >= FLUSH:
                 yield flush(held)
@@ -152,13 +164,14 @@ def _send(text: str, min_words: int, buckets: int):
 def repeated_windows(found: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
     """Ranges of words that also stand at an earlier place (by id, then position), from suffixes and their words."""
     reach = min_words - _anchor_words(min_words)
-    lengths = reach - 1 + found["count"].astype(np.int64)
+    lengths = _lengths(found, min_words)
     _, group, times = np.unique(found["anchor"], return_inverse=True, return_counts=True)
     met = np.flatnonzero(times[group] > 1)
     met = met[np.lexsort((found["at"][met], found["id"][met]))]
     if not len(met):
         return np.zeros(0, _RANGE)
-    words, found, lengths = _take(words, lengths, met), found[met], lengths[met]
+    begins = np.cumsum(lengths) - lengths
+    words, found, lengths = _take(words, begins[met], lengths[met]), found[met], lengths[met]
     doc, at, before = found["id"], found["at"].astype(np.int64), found["before"].astype(np.int64)
     least = before - found["count"] + 1
     row, step = np.repeat(np.arange(len(found)), lengths), _steps(lengths) - np.repeat(before, lengths)

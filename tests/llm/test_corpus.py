@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import corpus_pipeline
@@ -126,6 +127,20 @@ def test_a_short_passage_in_many_texts_is_no_repeat(spark):
     assert repeats.repeated_passages(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))).isEmpty()
 
 
+def test_suffixes_are_gathered_in_little_memory():
+    numbers = np.random.default_rng(1)
+    batches = [
+        pa.record_batch({"id": np.arange(200) + 200 * k, "text": [" ".join(map(str, x)) for x in numbers.integers(0, 1 << 30, (200, 600))]})
+        for k in range(7)
+    ]
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in repeats._send("text", 50, 400)(iter(batches))) > 400
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_common_passage_makes_few_ranges():
     own = lambda i, side: " ".join(f"{side}{i}-{k}" for k in range(30))
     shared = " ".join(f"word{k}" for k in range(400))
