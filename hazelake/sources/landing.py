@@ -81,8 +81,8 @@ def land_logged(manifest: DataFrame, lake_dir: str, source_root: str = "") -> Da
     The upload log names files by the path they were sent from, below `source_root`,
     which all executors must reach. Returns landed_path, source_path, upload_id,
     status and bytes: `copied`, `current` (the lake already has this copy, judged by
-    size and time) or `missing` (the log names a file that isn't there; what the lake
-    has stays). The copies run when the result is computed, and can be repeated.
+    size and time), `missing` (the log names a file that isn't there) or `unreadable` (it
+    may not be read); what the lake has of these stays. The copies run when the result is computed, and can be repeated.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
