@@ -16,7 +16,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -170,11 +169,6 @@ class Encoder:
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def encoder(specification: str) -> Encoder:
-    return Encoder(specification)
-
-
 def _vocabulary(spark: SparkSession, path: str | None):
     """The file as the driver reads it, sent to every task: a fixed size of about 2 MB."""
     with open(path or vocabulary_path(), encoding="utf-8") as file:
@@ -197,7 +191,7 @@ def encode(docs: DataFrame, text_col: str = "text", path: str | None = None, *,
     vocabulary = _vocabulary(docs.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(vocabulary.value)
+        own = Encoder(vocabulary.value)  # as long as the task, since workers live on with what modules hold
         for batch in slices(batches, text_col):
             ids = own.encode(batch.column(batch.schema.get_field_index(text_col)).to_pylist())
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
@@ -216,7 +210,7 @@ def decode(docs: DataFrame, ids_col: str = "token_ids", path: str | None = None)
     vocabulary = _vocabulary(docs.sparkSession, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(vocabulary.value)
+        own = Encoder(vocabulary.value)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index(ids_col)).to_pylist()
             yield _with_columns(batch, {"decoded": pa.array(map(own.decode, ids), pa.string())})

@@ -1,5 +1,6 @@
 """The corpus operators against brute force on small texts that the tests make up."""
 
+import gc
 import hashlib
 import itertools
 import math
@@ -305,6 +306,16 @@ def test_copies_do_not_fill_the_language_sample(spark):
     assert named.where("lang_pred != lang").isEmpty()
 
 
+def test_workers_forget_the_encoder(spark, docs):
+    def encoders(batches):
+        for batch in batches:
+            held = sum(isinstance(x, bpe.Encoder) for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([held] * batch.num_rows, pa.int64())], names=["held"])
+
+    assert bpe.encode(docs.repartition(8)).agg(F.sum("n_tokens")).first()[0] > 0
+    assert spark.range(64).repartition(8).mapInArrow(encoders, "held long").agg(F.max("held")).first()[0] == 0
+
+
 def test_probabilities(docs, texts):
     learns = F.col("doc_id") % 3 != 0
     found = {r["doc_id"]: r for r in perplexity.scores(docs, learns).collect()}
