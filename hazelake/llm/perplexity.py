@@ -5,6 +5,9 @@ run of preceding characters that it has kept as a context. A context is kept if
 it is common enough and predicts differently from the context that is shorter by
 one; its distribution is smoothed with that one's. The longest context is all of a
 word: its count is never dropped, and smoothed with the tree's prediction in turn.
+From there contexts run on into the word before: a word that often follows it is
+likelier than by itself, and all others are less so. Texts start and end with an edge,
+which counts as a word here. So the order of words matters.
 Each language has a tree of its own, and a text's probability is their mixture, so
 a text needs no language.
 
@@ -25,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hazelake.llm.tables import stored
-from hazelake.llm.words import mix, slices, span_hashes, split_words, text_bytes
+from hazelake.llm.words import Words, mix, slices, span_hashes, split_words, text_bytes
 
 LONGEST = 9
 # A context within words must make up this share of all training characters ...
 LEAST_SHARE = 5e-6
 # ... and differ from the shorter one by this much (nats) to be kept.
 LEAST_DIVERGENCE = 0.01
+# A pair of neighbouring words must make up this share of all training tokens to be kept.
+LEAST_PAIR = 1e-6
 # Weight of the shorter context's prediction, in observations.
 PRIOR = 4.0
 # The languages with most texts get trees of their own, others share one.
@@ -42,6 +47,8 @@ COMMON = 1_000_000
 HELD = 2_000_000
 BATCH = 50_000
 WORD_EDGE, TEXT_END = 0x20, 0x0A
+# Bits of a common word's number; there is room for `COMMON` words and two more.
+NUMBER = 20
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -276,21 +283,120 @@ def _with_count(n: np.ndarray, spelled: np.ndarray, totals: tuple[int, int]) ->
     return np.maximum((n + distinct * spelled) / (tokens + distinct), 1e-300)
 
 
-def _score_texts(shared, trees: list[int]):
-    """Sums over each text's common words, and the hashes of the others."""
+def _numbers(words: Words, known: np.ndarray) -> np.ndarray:
+    """The place of each word among the common ones, and `len(known) + 1` for the others."""
+    found, each = np.unique(words.hash, return_inverse=True)
+    at = np.searchsorted(known, found)
+    at[np.append(known, np.uint64(0))[at] != found] = len(known) + 1
+    at[at == len(known)] += 1
+    return at[each]
+
+
+def _neighbours(words: Words, numbers: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each text's end: its text, the number of the word before it, and its own."""
+    line = np.full(len(numbers) + len(words.counts) + 1, edge)
+    line[np.arange(len(numbers)) + words.doc_index() + 1] = numbers
+    return np.repeat(np.arange(len(words.counts)), words.counts + 1), line[:-1], line[1:]
+
+
+def _count_pairs(shared, least: float):
+    """How often pairs of frequent words are neighbours in each tree's texts, and how often the first
+    of them has any word after it (numbered as one that isn't common)."""
+
+    def sent(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pairs, n = (np.concatenate(x) for x in zip(*held))
+        pairs, each = np.unique(pairs, return_inverse=True)
+        n = np.bincount(each, n).astype(np.int64)
+        for a in range(0, len(n), BATCH):
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[a : a + BATCH]), pa.array(n[a : a + BATCH])], names=["pair", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n, _ = shared.value
+        edge, frequent = len(known), np.append(n >= least, [True, False])
+        held, total = [], 0
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column(0))
+            owner, before, after = _neighbours(words, _numbers(words, known), edge)
+            context = (batch.column(1).to_numpy()[owner].astype(np.int64) << NUMBER | before) << NUMBER
+            first, both = frequent[before], frequent[before] & frequent[after]
+            held.append(np.unique(np.concatenate([context[first] | edge + 1, (context | after)[both]]), return_counts=True))
+            total += len(held[-1][0])
+            if total > HELD // 2:
+                yield from sent(held)
+                held, total = [], 0
+        if held:
+            yield from sent(held)
+
+    return run
+
+
+@dataclass
+class Successors:
+    """What the word before adds to a word's log10 probability in each tree.
+
+    `gains[slot[v]]` is for any word after v, `gains[first + i]` for the pair `pairs[i]`.
+    """
+
+    slot: np.ndarray
+    pairs: np.ndarray
+    first: int
+    gains: np.ndarray
+
+    @staticmethod
+    def learn(pair: np.ndarray, n: np.ndarray, logs: np.ndarray, trees: list[int]) -> Successors:
+        """From counted pairs (see `_count_pairs`) and the words' own probabilities, the edge's last.
+
+        A word keeps back as many observations as it has kept successors, and those of all
+        others; they are dealt out by the words' own probabilities, so that all add up to one.
+        """
+        edge, number = len(logs) - 1, (1 << NUMBER) - 1
+        whole = pair & number > edge
+        order = np.argsort(pair[whole])
+        context, total = pair[whole][order] >> NUMBER, n[whole][order].astype(float)
+        pair, n = pair[~whole], n[~whole]
+        own, after = np.searchsorted(context, pair >> NUMBER), pair & number
+        kinds = np.bincount(own, minlength=len(context))
+        left = (total - np.bincount(own, n, len(context)) + kinds) / (total + kinds)
+        column = np.searchsorted(trees, context >> NUMBER)
+        before, row = np.unique(context & number, return_inverse=True)
+        slot = np.zeros(edge + 2, np.int32)
+        slot[before] = np.arange(len(before)) + 1
+        any_word = np.zeros((len(before) + 1, len(trees)), np.float32)
+        any_word[row + 1, column] = np.log10(left)
+        pairs, row = np.unique(pair & ((1 << 2 * NUMBER) - 1), return_inverse=True)
+        gains = any_word[slot[pairs >> NUMBER]]
+        share = n / (total + kinds)[own]
+        gains[row, column[own]] = np.log10(left[own] + share / 10.0 ** logs[after, column[own]].astype(float))
+        return Successors(slot, pairs, len(any_word), np.concatenate([any_word, gains]))
+
+    def of(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The gains of words `after` others, by tree."""
+        row = self.slot[before].astype(np.int64)
+        asked = np.flatnonzero(row)
+        if len(self.pairs):
+            pair = before[asked] << NUMBER | after[asked]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            kept = self.pairs[at] == pair
+            row[asked[kept]] = at[kept] + self.first
+        return self.gains[row]
+
+
+def _score_texts(shared, following, trees: list[int]):
+    """Sums over each text's common words and over all neighbours, and the hashes of the other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, values = shared.value
         logs = np.log10(n + 0.5)
         for batch in slices(batches, "text"):
             words = split_words(batch.column(1))
-            found, each = np.unique(words.hash, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            common = known[at] == found if len(known) else np.zeros(len(found), bool)
-            doc, rows, seen = words.doc_index(), len(batch), common[each]
-            own, place = doc[seen], at[each[seen]]
+            numbers, doc, rows = _numbers(words, known), words.doc_index(), len(batch)
+            seen = numbers < len(known)
+            own, place = doc[seen], numbers[seen]
             sums = [np.bincount(own, n[place] > 0, rows).astype(np.int64)]
             sums += [np.bincount(own, x[place], rows).astype(float) for x in (logs, *values.T)]
+            owner, before, after = _neighbours(words, numbers, len(known))
+            for i, gains in enumerate(following.value.of(before, after).T):
+                sums[i + 2] += np.bincount(owner, gains, rows)
             rare = np.concatenate([[0], np.cumsum(np.bincount(doc[~seen], minlength=rows))]).astype(np.int32)
             others = pa.ListArray.from_arrays(pa.array(rare), pa.array(words.hash[~seen].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
@@ -354,11 +460,27 @@ def scores(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: st
     shared = spark.sparkContext.broadcast(grown)
     logs = ", ".join(f"p{t} float" for t in trees)
     values = stored(vocabulary.mapInArrow(_score_words(shared, trees, totals), f"word long, n long, {logs}"))
-    common = spark.sparkContext.broadcast(_common(values, trees))
+    ends = np.zeros((1, len(trees)))
+    for i, (t, n) in enumerate(texts.items()):
+        spelled = 10.0 ** grown.probabilities(np.array([TEXT_END], np.uint8), np.array([1]), t)
+        ends[0, i] = np.log10(_with_count(np.array([n]), spelled, totals[t]))[0]
+    known = _common(values, trees)
+    common, least = spark.sparkContext.broadcast(known), max(2.0, LEAST_PAIR * tokens)
+    pairs = (
+        rows.where("tree > 0")
+        .select("text", "tree")
+        .mapInArrow(_count_pairs(common, least), "pair long, n long")
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"))
+        .where((F.col("n") >= least) | (F.col("pair").bitwiseAND((1 << NUMBER) - 1) > len(known[0])))
+        .toArrow()
+    )
+    successors = Successors.learn(pairs["pair"].to_numpy(), pairs["n"].to_numpy(), np.concatenate([known[2], ends]), trees)
+    following = spark.sparkContext.broadcast(successors)
     sums = ["known long", "base double", *(f"s{t} double" for t in trees)]
     kind = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
     about = stored(
-        rows.mapInArrow(_score_texts(common, trees), f"id {kind}, tree int, n_tokens long, others array<long>, {', '.join(sums)}")
+        rows.mapInArrow(_score_texts(common, following, trees), f"id {kind}, tree int, n_tokens long, others array<long>, {', '.join(sums)}")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (
@@ -377,10 +499,8 @@ def scores(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: st
 
     per_token = float(np.log10(tokens + 0.5 * (distinct + (n_texts > 0) + 1)))
     mixed = []
-    for t, n in texts.items():
-        spelled = 10.0 ** grown.probabilities(np.array([TEXT_END], np.uint8), np.array([1]), t)
-        end = np.log10(_with_count(np.array([n]), spelled, totals[t]))[0]
-        mixed.append(whole(f"s{t}") + float(end + np.log10(n / n_texts)))
+    for i, (t, n) in enumerate(texts.items()):
+        mixed.append(whole(f"s{t}") + float(ends[0, i] + np.log10(n / n_texts)))
     likely = F.array_max(F.array(*mixed))
     shares = F.aggregate(F.array(*mixed), F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - likely))
     return about.join(rare, "row", "left").select(

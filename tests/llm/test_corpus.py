@@ -330,6 +330,27 @@ def test_probabilities(docs, texts):
     assert nothing["score"] is None and nothing["train_tokens"] == 0
 
 
+def test_order_of_words_changes_their_probability(spark):
+    rows = [(i, "the cat saw a dog") for i in range(30)] + [(i, "a dog saw the cat") for i in range(30, 60)]
+    rows += [(100, "the cat saw a dog"), (101, "cat the dog a saw"), (102, ""), (103, "the unheard dog"), (104, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in perplexity.scores(docs, F.col("doc_id") < 100, lang_col=None).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[101]["score"] + 3 < found[100]["score"] < -0.3  # half of the learnt texts
+    assert found[102]["score"] == found[104]["score"] < 0
+
+
+def test_successors_of_a_word_add_up_to_one():
+    logs = np.log10([[0.5], [0.3], [0.2]])  # words 0 and 1, and the edge
+    pair = lambda before, after: (1 << perplexity.NUMBER | before) << perplexity.NUMBER | after
+    counts = {pair(0, 1): 6, pair(0, 2): 2, pair(0, 3): 10, pair(1, 3): 4}
+    learnt = perplexity.Successors.learn(np.array(list(counts)), np.array(list(counts.values())), logs, [1])
+    for before in (0, 1, 2):
+        gains = learnt.of(np.full(3, before), np.arange(3))
+        assert float((10.0 ** (logs + gains)).sum()) == pytest.approx(1)
+    assert 10.0 ** (logs[1] + learnt.of(np.array([0]), np.array([1]))[0]) == pytest.approx((6 + 4 * 0.3) / 12)
+
+
 def test_suffix_tree_gives_a_distribution(spark):
     frame = spark.createDataFrame([(1, "ab ab a b abb"), (2, "ba b")], "doc_id long, text string")
     kept = {}
